@@ -56,3 +56,12 @@ def work_path(spark: SparkSession, kind: str, source: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/rankcast/{kind}/{digest}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through Hadoop's FileSystem so that any shared store the
+    cluster uses (HDFS, object stores) is handled, not only local disks."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
