@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -29,7 +30,7 @@ def _strip_marks(text: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def strip_accents(names: pd.Series) -> pd.Series:
     """Canonical decomposition with combining marks dropped, one Arrow batch at a time.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from rankcast.constants import CUTOFFS, STATS, SWEEP_CUTOFFS
@@ -285,7 +286,7 @@ def ranking_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _round_exact(places: int):
-    @pandas_udf("double")
+    @pandas_udf(T.DoubleType())
     def rounder(values: pd.Series) -> pd.Series:
         # Python's round works on the exact binary value and sends exact halves to even.
         return values.map(lambda v: round(v, places), na_action="ignore").astype("float64")
