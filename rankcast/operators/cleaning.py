@@ -61,17 +61,23 @@ def nan_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     )
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the row with the largest ``order`` tuple.
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per ``keys``: the row with the largest ``order`` tuple, carrying ``payload``
+    (default: every other column).
 
     Written as a grouped ``max_by`` rather than a ranking window: the aggregate combines rows
     map-side, so a key repeated in a third of the input is reduced before the shuffle instead of
-    being sorted in one task.
+    being sorted in one task. The payload is packed into one struct, which the optimizer cannot
+    prune, so callers name the columns they need and the scan reads only those.
     """
-    payload = [c for c in df.columns if c not in keys]
+    if payload is None:
+        payload = [c for c in df.columns if c not in keys]
     ordering = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in payload]), ordering).alias("_latest"))
-    return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload]).select(*df.columns)
+    out = picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload])
+    return out.select(*[c for c in df.columns if c in set(keys) | set(payload)])
 
 
 def valid_panel_rows(raw: DataFrame) -> DataFrame:
@@ -82,16 +88,26 @@ def valid_panel_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(~bad)
 
 
-def clean_panel(raw: DataFrame) -> DataFrame:
+PANEL_KEY = ("player_id", "season", "season_type")
+
+
+def clean_panel(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The current valid version of each (player_id, season, season_type) stat row.
 
     Invalid rows are left out, the latest ``loaded_at`` wins (identical copies count once), NaN
     doubles become null and names lose surrounding white space. Nothing is filled or derived.
+    With ``columns`` only those (besides the key and ``loaded_at``) are carried, so the scan
+    reads just them and the validation columns.
     """
     valid = valid_panel_rows(raw)
-    latest = latest_per_key(valid, ["player_id", "season", "season_type"], ["loaded_at"])
+    payload = None
+    if columns is not None:
+        payload = ["loaded_at", *[c for c in raw.columns if c in set(columns) and c not in PANEL_KEY and c != "loaded_at"]]
+    latest = latest_per_key(valid, list(PANEL_KEY), ["loaded_at"], payload)
     cleaned = nan_to_null(latest)
-    return cleaned.withColumn("player_name", trim_space("player_name"))
+    if "player_name" in cleaned.columns:
+        cleaned = cleaned.withColumn("player_name", trim_space("player_name"))
+    return cleaned
 
 
 def regular_season(panel: DataFrame) -> DataFrame:

@@ -19,13 +19,19 @@ PANEL_KEY = ["player_id", "season", "season_type"]
 # ---------------------------------------------------------------------------- landing
 
 
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel: current valid version of every (player, season, season type) row."""
-    return cleaning.clean_panel(tables.player_seasons(spark, data_dir))
+# Columns each family of jobs needs from the panel; naming them lets the scan skip the rest.
+POINT_COLUMNS = ("player_name", "position", *STATS)
+HISTORY_COLUMNS = ("player_name", "position", "draft_year", "age", *STATS)
 
 
-def regular_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.regular_season(panel(spark, data_dir))
+def panel(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The clean panel: current valid version of every (player, season, season type) row,
+    restricted to ``columns`` (plus key and load time) when given."""
+    return cleaning.clean_panel(tables.player_seasons(spark, data_dir), columns)
+
+
+def regular_panel(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return cleaning.regular_season(panel(spark, data_dir, columns))
 
 
 def panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +129,7 @@ def with_points(df: DataFrame) -> DataFrame:
 
 def season_fantasy_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fantasy points of every clean panel row, regular and post season."""
-    return with_points(panel(spark, data_dir)).select("player_id", "season", "season_type", "position", "fantasy_pts")
+    return with_points(panel(spark, data_dir, POINT_COLUMNS)).select("player_id", "season", "season_type", "position", "fantasy_pts")
 
 
 def segment_rows(df: DataFrame) -> DataFrame:
@@ -143,13 +149,13 @@ def ranked_seasons(reg_points: DataFrame) -> DataFrame:
 
 def season_position_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every regular-season row within its season and position by points."""
-    reg = with_points(regular_panel(spark, data_dir))
+    reg = with_points(regular_panel(spark, data_dir, POINT_COLUMNS))
     return ranked_seasons(reg).select("season", "segment", "player_id", "fantasy_pts", "rank")
 
 
 def tied_average_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position rank per season with tied point totals sharing the mean of their places."""
-    reg = segment_rows(with_points(regular_panel(spark, data_dir)))
+    reg = segment_rows(with_points(regular_panel(spark, data_dir, POINT_COLUMNS)))
     rows = reg.select("season", "segment", "player_id", "fantasy_pts")
     out = ranking.average_rank(rows, ["season", "segment"], F.round(F.col("fantasy_pts"), 2), [F.col("player_id").asc()])
     return out.select("season", "segment", "player_id", "fantasy_pts", "avg_rank")
@@ -157,7 +163,7 @@ def tied_average_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_top_players(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ten best-scoring players of each regular season and position."""
-    reg = segment_rows(with_points(regular_panel(spark, data_dir)))
+    reg = segment_rows(with_points(regular_panel(spark, data_dir, POINT_COLUMNS)))
     top = ranking.top_n(reg, ["season", "segment"], points_order(), n, "rank")
     return top.select("season", "segment", "rank", "player_id", "player_name", "fantasy_pts")
 
@@ -182,7 +188,7 @@ def season_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's regular-season career in one combining aggregation: span, seasons played,
     total and best points (earliest season on ties), and name and position of the last season."""
-    reg = with_points(regular_panel(spark, data_dir))
+    reg = with_points(regular_panel(spark, data_dir, POINT_COLUMNS))
     agg = reg.groupBy("player_id").agg(
         F.min("season").alias("first_season"),
         F.max("season").alias("last_season"),
@@ -207,7 +213,7 @@ def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose listed position differs from the player's previous regular season with one."""
-    reg = regular_panel(spark, data_dir).filter(F.col("position").isNotNull())
+    reg = regular_panel(spark, data_dir, ["position"]).filter(F.col("position").isNotNull())
     w = Window.partitionBy("player_id").orderBy("season")
     out = reg.select("player_id", "season", F.lag("position").over(w).alias("from_position"), F.col("position").alias("to_position"))
     return out.filter(F.col("from_position").isNotNull() & (F.col("from_position") != F.col("to_position")))
@@ -219,7 +225,7 @@ def approx_points_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     ``percentile_approx`` keeps a bounded sketch per group and merges sketches across tasks, so
     a large group never has to be sorted in one place; its rank error is at most n/accuracy.
     """
-    reg = segment_rows(with_points(regular_panel(spark, data_dir)))
+    reg = segment_rows(with_points(regular_panel(spark, data_dir, POINT_COLUMNS)))
     q = F.percentile_approx("fantasy_pts", [0.5, 0.9, 0.99], accuracy)
     agg = reg.groupBy("season", "segment").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select(
@@ -232,24 +238,24 @@ def approx_points_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous three played seasons of every stat on each regular-season row."""
-    reg = regular_panel(spark, data_dir)
+    reg = regular_panel(spark, data_dir, STATS)
     return reg.select("player_id", "season", *history.lag_columns())
 
 
 def career_max_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career-best passing, rushing and receiving yards so far, with and without this season."""
-    reg = regular_panel(spark, data_dir)
+    reg = regular_panel(spark, data_dir, YARDAGE_STATS)
     return reg.select("player_id", "season", *history.running_max_columns())
 
 
 def origin_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct (player, draft year) pair recorded on regular-season rows."""
-    return regular_panel(spark, data_dir).select("player_id", "draft_year").distinct()
+    return regular_panel(spark, data_dir, ["draft_year"]).select("player_id", "draft_year").distinct()
 
 
 def origin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose rows disagree on draft year (null counting as a value)."""
-    reg = regular_panel(spark, data_dir)
+    reg = regular_panel(spark, data_dir, ["draft_year"])
     agg = reg.groupBy("player_id").agg(
         F.count_distinct("draft_year").alias("_n"),
         F.max(F.col("draft_year").isNull()).alias("has_null"),
@@ -263,7 +269,7 @@ def origin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regular-season row once per recorded draft year of its player, with tenure."""
-    reg = regular_panel(spark, data_dir).select("player_id", "season", "draft_year")
+    reg = regular_panel(spark, data_dir, ["draft_year"]).select("player_id", "season", "draft_year")
     return history.attach_origins(reg).select("player_id", "season", "draft_year", "tenure")
 
 
@@ -274,7 +280,7 @@ def empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_forward(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Next season's model inputs for every player who played in ``as_of``."""
-    rolled = history.roll_forward(regular_panel(spark, data_dir), as_of)
+    rolled = history.roll_forward(regular_panel(spark, data_dir, HISTORY_COLUMNS), as_of)
     cols = ["player_id", "next_season", "tenure", "age"]
     for c in STATS:
         cols += [f"lag1_{c}", f"lag2_{c}", f"lag3_{c}"]
@@ -309,7 +315,7 @@ def _rank_by_score(rows: DataFrame) -> DataFrame:
 
 def weighted_history_ranking(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """As-of players ranked per position by 3*p0 + 2*p1 + p2, a rule-based forecast."""
-    reg = with_points(regular_panel(spark, data_dir))
+    reg = with_points(regular_panel(spark, data_dir, POINT_COLUMNS))
     rows = history_points(reg, as_of).withColumn(
         "score", F.lit(3.0) * F.col("p0") + F.lit(2.0) * F.col("p1") + F.col("p2")
     )
@@ -318,7 +324,7 @@ def weighted_history_ranking(spark: SparkSession, data_dir: str, as_of: int = AS
 
 def last_season_ranking(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """As-of players ranked per position by their as-of points, the naive forecast."""
-    reg = with_points(regular_panel(spark, data_dir))
+    reg = with_points(regular_panel(spark, data_dir, POINT_COLUMNS))
     return _rank_by_score(history_points(reg, as_of).withColumn("score", F.col("p0")))
 
 
@@ -327,7 +333,7 @@ def _segments(spark: SparkSession) -> DataFrame:
 
 
 def _history_matches(spark: SparkSession, data_dir: str, as_of: int) -> DataFrame:
-    reg = with_points(regular_panel(spark, data_dir))
+    reg = with_points(regular_panel(spark, data_dir, POINT_COLUMNS))
     actual = ranked_seasons(reg.filter(F.col("season") == F.lit(as_of + 1))).select(
         "segment", "player_id", F.col("rank").alias("actual_rank")
     )
@@ -371,7 +377,7 @@ def persistence_backtest(
     Last season's ranking for ``as_of`` is the season ranking of ``as_of`` itself, so every
     backtest comes from one ranking pass joined to itself shifted by a season.
     """
-    reg = with_points(regular_panel(spark, data_dir))
+    reg = with_points(regular_panel(spark, data_dir, POINT_COLUMNS))
     ranks = ranked_seasons(reg).select("season", "segment", "player_id", "rank")
     pred = evaluate.within_cutoff(
         ranks.filter(F.col("season").between(first_as_of, last_as_of)), CUTOFFS

@@ -27,7 +27,7 @@ def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.dropDuplicates(["record_id"])
 
 
-def latest_records(records: DataFrame, as_of: Column | None = None) -> DataFrame:
+def latest_records(records: DataFrame, as_of: Column | None = None, payload=None) -> DataFrame:
     """The current record per (league, season, player): latest fetch, ties by largest record id.
 
     With ``as_of`` only records fetched at or before it count. A combining ``max_by``
@@ -35,7 +35,7 @@ def latest_records(records: DataFrame, as_of: Column | None = None) -> DataFrame
     """
     if as_of is not None:
         records = records.filter(F.col("fetched_at") <= as_of)
-    return cleaning.latest_per_key(records, PLAYER_KEY, ["fetched_at", "record_id"])
+    return cleaning.latest_per_key(records, PLAYER_KEY, ["fetched_at", "record_id"], payload)
 
 
 def latest_snapshot_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +63,15 @@ def rank_players(current: DataFrame, points: str) -> DataFrame:
 def projected_ranking(spark: SparkSession, data_dir: str, as_of: Column | None = None) -> DataFrame:
     """Each league's free agents ranked per season and position by pre-season projection."""
     cutoff = preseason_cutoff() if as_of is None else as_of
-    return rank_players(latest_records(valid_records(spark, data_dir), cutoff), "projected_total_points")
+    recs = latest_records(valid_records(spark, data_dir), cutoff, ["player_name", "position", "projected_total_points"])
+    return rank_players(recs, "projected_total_points")
 
 
 def final_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's free agents ranked per season and position by points scored, as last
     reported."""
-    return rank_players(latest_records(valid_records(spark, data_dir)), "total_points")
+    recs = latest_records(valid_records(spark, data_dir), None, ["player_name", "position", "total_points"])
+    return rank_players(recs, "total_points")
 
 
 def export_rankings(rankings: DataFrame, path: str) -> None:
