@@ -54,3 +54,36 @@ def test_alias_chains_and_cycles(spark, tmp_path):
     assert got[("WR", "x")] == ("y", 1, False)
     assert got[("WR", "p")] == (None, None, True)
     assert got[("QB", "a")] == ("z", 1, False)
+
+
+def test_ranked_files_number_lines_across_splits(spark, tmp_path):
+    # Made-up ranking files; the leading index is deliberately not the line order.
+    d = tmp_path / "season=2024" / "run=0000001"
+    d.mkdir(parents=True)
+    names = [f"Player {i:04d}" for i in range(400)]
+    for fname in ("wr_predictions.csv", "provider_wr_final.csv"):
+        with open(d / fname, "w") as fh:
+            fh.write(",player_name,fantasy_pts\n")
+            for i, n in enumerate(names):
+                fh.write(f"{(i * 37) % 400},{n},{400 - i}.5\n")
+    from rankcast.sources.files import ranked_files
+
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        from rankcast.sources.files import csv_scan
+
+        pattern = str(tmp_path / "season=2024" / "run=0000001" / "*.csv")
+        assert csv_scan(spark, pattern).rdd.getNumPartitions() > 2
+        df = ranked_files(spark, pattern)
+        got = df.select("file_path", "line_no", "player_name").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 800
+    for r in got:
+        assert r.player_name == names[r.line_no - 1]
+    scanned = {(r.segment, r.kind) for r in scan_lines(df.withColumn("lead_index", F.col("_c0").cast("long")).select(
+        "file_path", "line_no", "lead_index", "player_name", F.col("fantasy_pts").cast("double"),
+        *[F.lit(None).cast("double").alias(c) for c in ("passing_yards", "rushing_yards", "rush_touchdown", "pass_touchdown",
+          "interception", "receiving_yards", "receptions", "receiving_touchdown", "fumble")])).collect()}
+    assert scanned == {("WR", "model"), ("WR", "final")}
