@@ -338,9 +338,14 @@ def _history_matches(spark: SparkSession, data_dir: str, as_of: int) -> DataFram
         "segment", "player_id", F.col("rank").alias("actual_rank")
     )
     hp = history_points(reg, as_of)
-    cand = _rank_by_score(hp.withColumn("score", F.lit(3.0) * F.col("p0") + F.lit(2.0) * F.col("p1") + F.col("p2")))
-    base = _rank_by_score(hp.withColumn("score", F.col("p0")))
-    both = cand.withColumn("ranking", F.lit("candidate")).unionByName(base.withColumn("ranking", F.lit("baseline")))
+    # Both rankings are numbered in one balanced pass, with the ranking name in the group key.
+    weighted = F.lit(3.0) * F.col("p0") + F.lit(2.0) * F.col("p1") + F.col("p2")
+    scored = hp.select("segment", "player_id", F.array(
+        F.struct(F.lit("candidate").alias("ranking"), weighted.alias("score")),
+        F.struct(F.lit("baseline").alias("ranking"), F.col("p0").alias("score")),
+    ).alias("_s")).select("segment", "player_id", F.explode("_s").alias("_s")).select("segment", "player_id", "_s.ranking", "_s.score")
+    order = [F.round(F.col("score"), 2).desc_nulls_last(), F.col("player_id").asc()]
+    both = ranking.ordinal_rank(scored, ["ranking", "segment"], order)
     top = evaluate.within_cutoff(both, CUTOFFS)
     matched = top.join(actual, ["segment", "player_id"], "inner")
     return evaluate.with_errors(matched)
