@@ -198,11 +198,14 @@ def compare_lines(model: DataFrame, provider: DataFrame) -> DataFrame:
     )
 
 
-def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Players the model ranks above (undervalued) or below (overvalued) the provider's
-    projection, per run and position, matched by exact name."""
+    projection, per run and position, matched by exact name; also written as one table per
+    verdict and segment."""
     lines = scanned(spark, data_dir)
-    return compare_lines(lines.filter(F.col("kind") == "model"), lines.filter(F.col("kind") == "projected"))
+    out = compare_lines(lines.filter(F.col("kind") == "model"), lines.filter(F.col("kind") == "projected"))
+    export_comparison(out, out_dir or work_path(spark, "comparison-tables", data_dir))
+    return out
 
 
 def compare_rankings_aliased(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rankcast.constants import CUTOFFS, SEGMENTS
 from rankcast.operators import cleaning, evaluate, ranking
+from rankcast.session import work_path
 from rankcast.sources import sinks, tables
 
 PLAYER_KEY = ["league_id", "season", "provider_player_id"]
@@ -60,14 +61,14 @@ def rank_players(current: DataFrame, points: str) -> DataFrame:
     return ranked.select("league_id", "season", "segment", "rank", "provider_player_id", "player_name", "fantasy_pts")
 
 
-def projected_ranking(spark: SparkSession, data_dir: str, as_of: Column | None = None) -> DataFrame:
+def rank_projected(spark: SparkSession, data_dir: str, as_of: Column | None = None) -> DataFrame:
     """Each league's free agents ranked per season and position by pre-season projection."""
     cutoff = preseason_cutoff() if as_of is None else as_of
     recs = latest_records(valid_records(spark, data_dir), cutoff, ["player_name", "position", "projected_total_points"])
     return rank_players(recs, "projected_total_points")
 
 
-def final_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's free agents ranked per season and position by points scored, as last
     reported."""
     recs = latest_records(valid_records(spark, data_dir), None, ["player_name", "position", "total_points"])
@@ -79,6 +80,21 @@ def export_rankings(rankings: DataFrame, path: str) -> None:
     sinks.ranked_csv_sink(rankings, path, RANK_GROUP)
 
 
+def projected_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pre-season projection rankings, also written as one ordered file per league, season and
+    position (under the work folder unless ``out_dir`` is given)."""
+    ranked = rank_projected(spark, data_dir)
+    export_rankings(ranked, out_dir or work_path(spark, "projected-ranking-files", data_dir))
+    return ranked
+
+
+def final_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final-points rankings, also written as one ordered file per league, season and position."""
+    ranked = rank_final(spark, data_dir)
+    export_rankings(ranked, out_dir or work_path(spark, "final-ranking-files", data_dir))
+    return ranked
+
+
 def projection_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each player's season projection moved within a league and season: first and
     last projection (by fetch time, then record id) and their difference."""
@@ -108,8 +124,8 @@ def projection_top_movers(spark: SparkSession, data_dir: str, n: int = 10) -> Da
 def projection_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players who finished above (outperformed) or below (underperformed) their pre-season
     projected rank."""
-    proj = projected_ranking(spark, data_dir).select(*RANK_GROUP, "provider_player_id", F.col("rank").alias("projected_rank"))
-    fin = final_ranking(spark, data_dir).select(*RANK_GROUP, "provider_player_id", "player_name", F.col("rank").alias("final_rank"))
+    proj = rank_projected(spark, data_dir).select(*RANK_GROUP, "provider_player_id", F.col("rank").alias("projected_rank"))
+    fin = rank_final(spark, data_dir).select(*RANK_GROUP, "provider_player_id", "player_name", F.col("rank").alias("final_rank"))
     j = proj.join(fin, [*RANK_GROUP, "provider_player_id"], "inner")
     gap = (F.col("projected_rank") - F.col("final_rank")).cast("long")
     verdict = F.when(gap >= 1, F.lit("outperformed")).when(gap < 0, F.lit("underperformed"))
@@ -122,8 +138,8 @@ def projection_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_projection_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank error and rho of the provider's pre-season ranking against the final ranking, per
     league, season and position."""
-    proj = projected_ranking(spark, data_dir)
-    fin = final_ranking(spark, data_dir).select(*RANK_GROUP, "provider_player_id", F.col("rank").alias("actual_rank"))
+    proj = rank_projected(spark, data_dir)
+    fin = rank_final(spark, data_dir).select(*RANK_GROUP, "provider_player_id", F.col("rank").alias("actual_rank"))
     top = evaluate.within_cutoff(proj, CUTOFFS)
     matched = top.join(fin, [*RANK_GROUP, "provider_player_id"], "inner")
     metrics = evaluate.rank_metrics(matched, RANK_GROUP)
