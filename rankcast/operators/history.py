@@ -114,3 +114,31 @@ def roll_forward(
         cols.append(F.max(F.col(c)).over(upto).alias(f"max_{c}"))
     rolled = hist.select(*cols).filter(F.col(PERIOD) == F.lit(as_of))
     return rolled.withColumn("next_season", F.lit(as_of + 1).cast("int")).drop(PERIOD)
+
+
+def drop_empty_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Drop the columns that are null or NaN in every row (except those in ``keep``).
+
+    One aggregation pass finds them; only the column names reach the driver.
+    """
+    empty = [r.column_name for r in empty_columns(df).collect() if r.column_name not in set(keep)]
+    return df.drop(*empty)
+
+
+def fill_missing(df: DataFrame, value: float = 0.0, exclude: Sequence[str] = ()) -> DataFrame:
+    """Replace null and NaN in numeric columns (except ``exclude``) by ``value``; strings and
+    keys keep their nulls."""
+    numeric = [
+        f.name for f in df.schema.fields
+        if f.dataType.typeName() in ("double", "float", "integer", "long", "short") and f.name not in set(exclude)
+    ]
+    cols = []
+    for c in df.columns:
+        if c in numeric:
+            v = F.col(c)
+            if df.schema[c].dataType.typeName() in ("double", "float"):
+                v = F.nanvl(v, F.lit(None).cast("double"))
+            cols.append(F.coalesce(v, F.lit(value).cast(df.schema[c].dataType)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)

@@ -107,3 +107,14 @@ def test_attach_origins_multiplies_conflicts(spark):
     assert len(out) == 6
     got = sorted(((r.season, r.draft_year, r.tenure) for r in out if r.player_id == "p"), key=str)
     assert got == sorted([(2020, 2018, 2), (2020, None, None), (2021, 2018, 3), (2021, None, None)], key=str)
+
+
+def test_drop_empty_and_fill_missing(spark):
+    df = spark.createDataFrame(
+        [("a", 1.0, None, None, float("nan")), ("b", None, None, "x", None)],
+        "k string, v double, blank double, s string, n double",
+    )
+    kept = history.drop_empty_columns(df)
+    assert kept.columns == ["k", "v", "s"]
+    filled = history.fill_missing(kept, 0.0).orderBy("k").collect()
+    assert [(r.v, r.s) for r in filled] == [(1.0, None), (0.0, "x")]
