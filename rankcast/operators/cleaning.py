@@ -121,15 +121,19 @@ def quarantine(raw: DataFrame, rules: Sequence[tuple[str, Column]], columns: Seq
     return raw.select(*columns, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def valid_snapshots(raw: DataFrame) -> DataFrame:
-    """Valid provider records, one per record_id, with NaN points as null and trimmed names.
+def valid_snapshots(raw: DataFrame, once_per_record: bool = True) -> DataFrame:
+    """Valid provider records with NaN points as null and trimmed names.
 
     Redeliveries carry the same record_id and identical values, so a combining
-    ``dropDuplicates`` keeps one of each without sorting.
+    ``dropDuplicates`` keeps one of each without sorting. Jobs that only keep the latest record
+    per player pass ``once_per_record=False``: identical copies cannot change which record is
+    latest, so that shuffle is skipped.
     """
     bad = None
     for _, cond in snapshot_rules():
         bad = fails(cond) if bad is None else (bad | fails(cond))
-    once = raw.filter(~bad).dropDuplicates(["record_id"])
+    once = raw.filter(~bad)
+    if once_per_record:
+        once = once.dropDuplicates(["record_id"])
     once = nan_to_null(once, ["projected_total_points", "total_points"])
     return once.withColumn("player_name", trim_space("player_name"))

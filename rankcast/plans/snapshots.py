@@ -16,9 +16,10 @@ RANK_GROUP = ["league_id", "season", "segment"]
 RECORD_COLUMNS = tables.FREE_AGENT_SNAPSHOTS.names
 
 
-def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid provider records, one per record_id."""
-    return cleaning.valid_snapshots(tables.free_agent_snapshots(spark, data_dir))
+def valid_records(spark: SparkSession, data_dir: str, once_per_record: bool = True) -> DataFrame:
+    """Valid provider records, one per record_id (or with redelivered copies left in, for jobs
+    that only keep each player's latest record)."""
+    return cleaning.valid_snapshots(tables.free_agent_snapshots(spark, data_dir), once_per_record)
 
 
 def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def latest_records(records: DataFrame, as_of: Column | None = None, payload=None
 
 def latest_snapshot_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every player in every league and season."""
-    return latest_records(valid_records(spark, data_dir)).select(*RECORD_COLUMNS)
+    return latest_records(valid_records(spark, data_dir, once_per_record=False)).select(*RECORD_COLUMNS)
 
 
 def preseason_cutoff() -> Column:
@@ -64,14 +65,14 @@ def rank_players(current: DataFrame, points: str) -> DataFrame:
 def rank_projected(spark: SparkSession, data_dir: str, as_of: Column | None = None) -> DataFrame:
     """Each league's free agents ranked per season and position by pre-season projection."""
     cutoff = preseason_cutoff() if as_of is None else as_of
-    recs = latest_records(valid_records(spark, data_dir), cutoff, ["player_name", "position", "projected_total_points"])
+    recs = latest_records(valid_records(spark, data_dir, False), cutoff, ["player_name", "position", "projected_total_points"])
     return rank_players(recs, "projected_total_points")
 
 
 def rank_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's free agents ranked per season and position by points scored, as last
     reported."""
-    recs = latest_records(valid_records(spark, data_dir), None, ["player_name", "position", "total_points"])
+    recs = latest_records(valid_records(spark, data_dir, False), None, ["player_name", "position", "total_points"])
     return rank_players(recs, "total_points")
 
 
