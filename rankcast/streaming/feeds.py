@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rankcast.operators import cleaning
 from rankcast.plans import snapshots as snapshot_jobs
-from rankcast.session import path_exists, work_path
+from rankcast.session import is_directory, path_exists, work_path
 from rankcast.sources import tables
 
 RECORDS = tables.FREE_AGENT_SNAPSHOTS
@@ -25,11 +25,14 @@ STATE_PARTITIONS = ["season", "league_id"]
 
 def record_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The landed provider records as a stream (explicit schema, new files picked up as they
-    land)."""
-    reader = spark.readStream.schema(RECORDS).option("pathGlobFilter", "free_agent_snapshots.parquet")
+    land). The table may be a folder that files are landed into, or a single file."""
+    table = tables.table_path(data_dir, "free_agent_snapshots")
+    reader = spark.readStream.schema(RECORDS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir.rstrip("/") + "/")
+    if is_directory(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", "free_agent_snapshots.parquet").parquet(data_dir.rstrip("/") + "/")
 
 
 def _run(query) -> None:

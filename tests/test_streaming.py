@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch result, and a rerun from the checkpoint changes nothing."""
 
+import glob
 import os
 import shutil
 import tempfile
@@ -39,3 +40,45 @@ def test_daily_volume_counts_each_day_once(spark, sf0001):
     out = feeds.stream_daily_fetch_volume(spark, feed)
     assert out.count() == out.select("league_id", "fetch_day").distinct().count()
     assert rows(feeds.stream_daily_fetch_volume(spark, feed).toPandas()) == rows(out.toPandas())
+
+
+def _split_feed(spark, src_dir):
+    # Split the feed by arrival time; records of the second part include late arrivals whose
+    # fetch time is older than records already landed.
+    raw = spark.read.parquet(os.path.join(src_dir, "free_agent_snapshots.parquet"))
+    mid = raw.selectExpr("percentile_approx(ingested_at, 0.5)").first()[0]
+    return raw.filter(raw.ingested_at <= mid), raw.filter(raw.ingested_at > mid)
+
+
+def _land(part, landing_dir, name):
+    staged = tempfile.mkdtemp(prefix="stage-")
+    part.coalesce(1).write.mode("overwrite").parquet(f"{staged}/out")
+    src = glob.glob(f"{staged}/out/part-*.parquet")[0]
+    shutil.copy(src, os.path.join(landing_dir, name))
+
+
+def test_stream_handles_late_records_across_batches(spark, sf0001):
+    first, second = _split_feed(spark, sf0001)
+    d = tempfile.mkdtemp(prefix="feed-split-")
+    landing = os.path.join(d, "free_agent_snapshots.parquet")
+    os.makedirs(landing)
+    _land(first, landing, "part-1.parquet")
+    feeds.stream_snapshot_latest(spark, d).count()
+    _land(second, landing, "part-2.parquet")
+    streamed = rows(feeds.stream_snapshot_latest(spark, d).toPandas())
+    assert streamed == rows(snapshots.latest_snapshot_per_player(spark, sf0001).toPandas())
+    ranked = rows(feeds.stream_projected_ranking(spark, d).toPandas())
+    assert len(ranked) > 0
+
+
+def test_daily_volume_is_the_same_when_landed_in_parts(spark, sf0001):
+    first, second = _split_feed(spark, sf0001)
+    d = tempfile.mkdtemp(prefix="feed-days-")
+    landing = os.path.join(d, "free_agent_snapshots.parquet")
+    os.makedirs(landing)
+    _land(first, landing, "part-1.parquet")
+    feeds.stream_daily_fetch_volume(spark, d, flush=False).count()
+    _land(second, landing, "part-2.parquet")
+    parts = rows(feeds.stream_daily_fetch_volume(spark, d).toPandas())
+    whole = rows(feeds.stream_daily_fetch_volume(spark, _copy_feed(sf0001)).toPandas())
+    assert parts == whole
