@@ -15,8 +15,9 @@ joined. Range bounds come from sampling, and two evaluations of the same range s
 different bounds; reading one materialised copy keeps task numbers consistent between the
 counts and the rows, and also cuts the lineage so a lost executor does not re-run the shuffle.
 
-The offset table is bounded by the number of range partitions plus the number of groups, so it
-is broadcast. Ranks equal those of the plain window whenever ``order`` is a total order inside
+The offset table is bounded by the number of range partitions plus the number of groups. It is
+materialised and counted, and broadcast only when it is within ``broadcast_rows``; beyond that
+(very many groups) it is joined with a shuffle instead. Ranks equal those of the plain window whenever ``order`` is a total order inside
 each group; ``method="window"`` keeps the plain window for rankings with many small groups.
 """
 
@@ -47,6 +48,7 @@ def ordinal_rank(
     rank_col: str = "rank",
     method: str = "range",
     partitions: int | None = None,
+    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Number rows 1..n within each group of ``by`` in ``order``; ties get distinct ranks.
 
@@ -75,11 +77,12 @@ def ordinal_rank(
         *[F.col(b).alias(f"_sp_{b}") for b in by],
         "_rk_first",
         F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_before"),
-    )
+    ).checkpoint(eager=True)
+    small = spans.count() <= broadcast_rows
     cond = numbered["_rk_part"] == spans["_sp_part"]
     for b in by:
         cond = cond & numbered[b].eqNullSafe(spans[f"_sp_{b}"])
-    joined = numbered.join(F.broadcast(spans), cond, "inner")
+    joined = numbered.join(F.broadcast(spans) if small else spans, cond, "inner")
     rank = (F.col("_rk_row") - F.col("_rk_first") + F.col("_rk_before") + F.lit(1)).cast("long")
     return joined.withColumn(rank_col, rank).drop(
         "_rk_part", "_rk_row", "_rk_first", "_rk_before", "_sp_part", *[f"_sp_{b}" for b in by]

@@ -61,3 +61,11 @@ def test_top_n_plans_a_partial_limit(spark):
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert top.groupBy("g").count().filter(F.col("count") > 5).count() == 0
+
+
+def test_ordinal_rank_without_broadcast(spark):
+    df = _skewed(spark, 4000)
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    a = ordinal_rank(df, ["g"], order).select("id", "rank")
+    b = ordinal_rank(df, ["g"], order, broadcast_rows=0).select("id", F.col("rank").alias("r2"))
+    assert a.join(b, "id").filter(F.col("rank") != F.col("r2")).count() == 0
