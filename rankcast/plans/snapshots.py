@@ -122,11 +122,30 @@ def projection_top_movers(spark: SparkSession, data_dir: str, n: int = 10) -> Da
     return top.select("league_id", "season", "direction", "mover_no", "provider_player_id", "change")
 
 
+def rank_both(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected and final rankings numbered in one balanced pass, labelled by ``kind``."""
+    recs = valid_records(spark, data_dir, False)
+    pre = latest_records(recs, preseason_cutoff(), ["player_name", "position", "projected_total_points"])
+    fin = latest_records(recs, None, ["player_name", "position", "total_points"])
+    rows = pre.select(
+        F.lit("projected").alias("kind"), "league_id", "season", "position", "provider_player_id", "player_name",
+        F.col("projected_total_points").alias("fantasy_pts"),
+    ).unionByName(
+        fin.select(
+            F.lit("final").alias("kind"), "league_id", "season", "position", "provider_player_id", "player_name",
+            F.col("total_points").alias("fantasy_pts"),
+        )
+    ).filter(F.col("position").isin(*SEGMENTS)).withColumnRenamed("position", "segment")
+    order = [F.col("fantasy_pts").desc_nulls_last(), F.col("provider_player_id").asc()]
+    return ranking.ordinal_rank(rows, ["kind", *RANK_GROUP], order)
+
+
 def projection_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players who finished above (outperformed) or below (underperformed) their pre-season
     projected rank."""
-    proj = rank_projected(spark, data_dir).select(*RANK_GROUP, "provider_player_id", F.col("rank").alias("projected_rank"))
-    fin = rank_final(spark, data_dir).select(*RANK_GROUP, "provider_player_id", "player_name", F.col("rank").alias("final_rank"))
+    both = rank_both(spark, data_dir)
+    proj = both.filter(F.col("kind") == "projected").select(*RANK_GROUP, "provider_player_id", F.col("rank").alias("projected_rank"))
+    fin = both.filter(F.col("kind") == "final").select(*RANK_GROUP, "provider_player_id", "player_name", F.col("rank").alias("final_rank"))
     j = proj.join(fin, [*RANK_GROUP, "provider_player_id"], "inner")
     gap = (F.col("projected_rank") - F.col("final_rank")).cast("long")
     verdict = F.when(gap >= 1, F.lit("outperformed")).when(gap < 0, F.lit("underperformed"))
@@ -139,8 +158,9 @@ def projection_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_projection_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank error and rho of the provider's pre-season ranking against the final ranking, per
     league, season and position."""
-    proj = rank_projected(spark, data_dir)
-    fin = rank_final(spark, data_dir).select(*RANK_GROUP, "provider_player_id", F.col("rank").alias("actual_rank"))
+    both = rank_both(spark, data_dir)
+    proj = both.filter(F.col("kind") == "projected")
+    fin = both.filter(F.col("kind") == "final").select(*RANK_GROUP, "provider_player_id", F.col("rank").alias("actual_rank"))
     top = evaluate.within_cutoff(proj, CUTOFFS)
     matched = top.join(fin, [*RANK_GROUP, "provider_player_id"], "inner")
     metrics = evaluate.rank_metrics(matched, RANK_GROUP)
