@@ -5,13 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.llm import compression, contamination, mixing, near_duplicates
+from rankcast.llm import compression, contamination, mixing, near_duplicates, secrets, url_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+#: Hosts and beginnings of paths that are allowed or blocked.
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by rule or by its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, action string")
+    return url_rules.judged_urls(_table(spark, data_dir, "pages"), rules)
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key-like string in the documents with the forest's verdict; the strings themselves only as digests."""
+    found = secrets.secret_findings(_table(spark, data_dir, "documents").withColumnRenamed("source", "path"))
+    return found.select("doc_id", F.col("nth").alias("finding"), F.length("value").alias("n_chars"), F.sha2("value", 256).alias("value_sha256"), "score", "secret")
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document when sources are mixed to the weights 5, 2 and 1 in turn."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", mixing.n_words().alias("size"))
