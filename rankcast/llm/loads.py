@@ -1,15 +1,14 @@
-"""How common shingles are in a whole corpus, held in a table of fixed size.
+"""Corpus statistics held in arrays of fixed size.
 
-Every shingle of every document is counted in one of ``cells`` counters chosen by its hash. The table
-does not grow with the corpus. Rare shingles share a cell's average load, while a
-shingle that a noticeable part of the documents contain lifts its cell clearly above it. The
-operators use the loads only to put shingles in order, from rare to common, so a collision can
-cost time but never a result.
+``shingle_loads`` tells how common shingles are. Every shingle of every document is counted in one of ``cells`` counters chosen by
+its hash. The table does not grow with the corpus. Rare shingles share a cell's average load,
+while one that a noticeable part of the documents contain lifts its cell clearly above it. Operators use the
+loads only to put shingles in order, from rare to common, so a collision can cost time but never a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +19,30 @@ from rankcast.llm.words import hashed_words, shingles, text_blocks
 CELLS = 1 << 18
 
 
-def shingle_loads(docs: DataFrame, text: str, kind: np.ndarray, size: int, cells: int = CELLS, mergers: int = 8) -> np.ndarray:
-    """Counts of all ``size``-word shingles of ``docs[text]`` by ``hash % cells``.
+def summed_arrays(df: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, kind: type, mergers: int = 8) -> np.ndarray:
+    """The sum of one array a task, ``of_task`` of the rows that it reads.
 
-    Each task counts what it reads and sends one table; ``mergers`` tasks add these up as they
-    stream in, so the driver receives ``mergers`` tables of ``8 * cells`` bytes at most.
+    ``mergers`` tasks add the arrays up as they stream in, so the driver receives that many at most.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([pa.array([of_task(batches).astype(kind).tobytes()], pa.binary())], ["part"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, kind)
+        for batch in batches:
+            for part in batch.column(0):
+                total += np.frombuffer(part.as_py(), kind)
+        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["part"])
+
+    parts = df.mapInArrow(own, "part binary").repartition(mergers).mapInArrow(add, "part binary").collect()
+    return np.sum([np.zeros(size, kind), *(np.frombuffer(r.part, kind) for r in parts)], axis=0)
+
+
+def shingle_loads(docs: DataFrame, text: str, kind: np.ndarray, size: int, cells: int = CELLS) -> np.ndarray:
+    """Counts of all ``size``-word shingles of ``docs[text]`` by ``hash % cells``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(cells, np.int64)
         for _, texts in text_blocks(batches, text):
             words, first = hashed_words(texts, kind)
@@ -36,14 +51,6 @@ def shingle_loads(docs: DataFrame, text: str, kind: np.ndarray, size: int, cells
             for cut in first[1:-1]:  # runs that reach into the next text
                 ok[max(0, cut - size + 1) : cut] = False
             total += np.bincount((own[ok] % np.uint64(cells)).astype(np.int64), minlength=cells)
-        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["load"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
-        for batch in batches:
-            for load in batch.column(0):
-                total += np.frombuffer(load.as_py(), np.int64)
-        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["load"])
+        return total
 
-    parts = docs.select(text).mapInArrow(count, "load binary").repartition(mergers).mapInArrow(add, "load binary").collect()
-    return np.sum([np.frombuffer(r.load, np.int64) for r in parts], axis=0, dtype=np.int64) if parts else np.zeros(cells, np.int64)
+    return summed_arrays(docs.select(text), count, cells, np.int64)

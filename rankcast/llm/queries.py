@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.llm import compression, contamination, mixing, near_duplicates, secrets, url_rules
+from rankcast.llm import compression, contamination, lattice_lm, mixing, near_duplicates, quality_model, secrets, url_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +35,23 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 
+def _held_out(parts: int):
+    """Whether a document is kept out of learning: one in ``parts``, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 0
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a subword lattice, beside plain word frequencies."""
+    return lattice_lm.text_probabilities(_table(spark, data_dir, "documents").withColumn("held_out", _held_out(10)))
+
+
+def classified_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document as learned from the labelled ones that are not held out."""
+    labels = _table(spark, data_dir, "labels").filter(~_held_out(5)).select("doc_id", F.col("quality").alias("label"))
+    out = quality_model.quality_scores(_table(spark, data_dir, "documents"), labels)
+    return out.select("doc_id", _held_out(5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics and compression verdict of every document."""
     out = compression.quality_rules(_table(spark, data_dir, "documents"))
