@@ -60,6 +60,25 @@ def compression_verdict(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[
     return ratio, bad / len(chunks), least <= ratio <= most and bad <= BAD_CHUNKS * len(chunks)
 
 
+def _judged(texts: list[bytes | None], min_words: int, max_repeated: int) -> list[tuple]:
+    packer, rows = zstandard.ZstdCompressor(level=LEVEL), []
+    for text in texts:
+        stats, (ratio, bad, fits) = word_statistics(text or b""), compression_verdict(text or b"", packer)
+        failed = stats[0] < min_words or 100 * stats[4] > max_repeated * stats[0]
+        rows.append((*stats, ratio, bad, failed, fits and not failed))
+    return rows
+
+
+def passing_documents(docs: DataFrame, min_words: int = 10, max_repeated: int = 20) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``quality_rules`` keeps, in one pass without a shuffle."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_blocks(batches, "text"):
+            yield batch.filter(pa.array([r[-1] for r in _judged(texts, min_words, max_repeated)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_rules(docs: DataFrame, min_words: int = 10, max_repeated: int = 20) -> DataFrame:
     """Judge every document of ``docs`` (``doc_id``, ``text``) by word rules and compression bands.
 
@@ -69,13 +88,8 @@ def quality_rules(docs: DataFrame, min_words: int = 10, max_repeated: int = 20)
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=LEVEL)
         for batch, texts in text_blocks(batches, "text"):
-            rows = []
-            for text in texts:
-                stats, (ratio, bad, fits) = word_statistics(text or b""), compression_verdict(text or b"", packer)
-                failed = stats[0] < min_words or 100 * stats[4] > max_repeated * stats[0]
-                rows.append((*stats, ratio, bad, failed, fits and not failed))
+            rows = _judged(texts, min_words, max_repeated)
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(x) for x in zip(*rows))], ["doc_id", *_COLUMNS, "ratio", "bad_chunks", "base_failed", "kept"])
 
     kind = dict(docs.dtypes)["doc_id"]

@@ -129,8 +129,14 @@ def _counted(docs: DataFrame) -> DataFrame:
     return docs.select("text", "held_out").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _adapted(lattice: Lattice, words: DataFrame) -> Lattice:
-    """The same pieces, weighed by their expected number in the distinct ``words``."""
+def _adapted(lattice: Lattice, words: DataFrame, rounds: int = 2) -> Lattice:
+    """The same pieces, weighed by their expected number in the distinct ``words``, ``rounds`` times over."""
+    for _ in range(rounds):
+        lattice = _weighed(lattice, words)
+    return lattice
+
+
+def _weighed(lattice: Lattice, words: DataFrame) -> Lattice:
 
     def expect(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         expected = np.zeros(len(lattice.pieces))
@@ -139,7 +145,7 @@ def _adapted(lattice: Lattice, words: DataFrame) -> Lattice:
         return expected
 
     expected = summed_arrays(words.select("word"), expect, len(lattice.pieces), np.float64)
-    weights = expected + 100 * np.exp(lattice.scores)
+    weights = expected + np.exp(lattice.scores)
     return Lattice(lattice.pieces, np.log(weights / weights.sum()))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.llm import compression, contamination, lattice_lm, mixing, near_duplicates, quality_model, secrets, url_rules
+from rankcast.llm import compression, contamination, lattice_lm, mixing, near_duplicates, page_text, quality_model, secrets, url_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     out = contamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     digest = F.sha2(F.concat_ws(",", "item_ids"), 256)
     return out.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated")
+
+
+def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without what surrounds the article."""
+    return page_text.main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

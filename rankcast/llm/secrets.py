@@ -105,9 +105,9 @@ def secret_findings(docs: DataFrame, labelled: DataFrame | None = None, threshol
 
 def redacted(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with the secrets of ``found`` replaced by ``mark``; all columns and rows stay."""
-    bad = found.filter("secret").groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("nth").alias("bad_nth"))
+    bad = found.filter("secret").groupBy(F.col("doc_id").alias("__secret_doc")).agg(F.collect_set("nth").alias("__secret_nth"))
     around, values = _pieces(F.col("text"))
-    joined = F.transform(values, lambda v, i: F.concat(F.get(around, i), F.when(F.array_contains("bad_nth", i), F.lit(mark)).otherwise(v)))
+    joined = F.transform(values, lambda v, i: F.concat(F.get(around, i), F.when(F.array_contains("__secret_nth", i), F.lit(mark)).otherwise(v)))
     clean = F.concat(F.array_join(joined, ""), F.element_at(around, -1))
-    both = docs.join(bad, F.col("doc_id") == F.col("of_doc"), "left")
-    return both.withColumn("text", F.when(F.col("bad_nth").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    both = docs.join(bad, F.col("doc_id") == F.col("__secret_doc"), "left")
+    return both.withColumn("text", F.when(F.col("__secret_nth").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
