@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.llm.loads import shingle_loads
+from rankcast.llm.loads import HashFilter, shingle_loads
 from rankcast.llm.storage import stored
 from rankcast.llm.words import LETTERS, hashed_words, shingles, text_blocks
 
 SHINGLE = 3
-_BITS = 24
 _HITS = pa.list_(pa.struct([("shingle", pa.int64()), ("at", pa.int64()), ("left", pa.int64()), ("around", pa.list_(pa.int64()))]))
 
 
@@ -51,37 +50,18 @@ def _windows(items: DataFrame, loads: np.ndarray, window: int) -> DataFrame:
     return items.mapInArrow(cut, "item_id string, window array<long>, shingle long, place long, size long").distinct()
 
 
-def _bitmap(windows: DataFrame) -> bytes:
-    """Which ``_BITS``-bit ends of shingle hashes occur, 2 MB for any number of windows."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << _BITS >> 3, np.uint8)
-        for batch in batches:
-            for column in batch.columns:
-                if pa.types.is_binary(column.type):
-                    for bits in column:
-                        seen |= np.frombuffer(bits.as_py(), np.uint8)
-                else:
-                    at = column.to_numpy(zero_copy_only=False).astype(np.int64) & ((1 << _BITS) - 1)
-                    np.bitwise_or.at(seen, at >> 3, (1 << (at & 7)).astype(np.uint8))
-        yield pa.record_batch([pa.array([seen.tobytes()], pa.binary())], ["bits"])
-
-    parts = windows.select("shingle").mapInArrow(mark, "bits binary").repartition(4).mapInArrow(mark, "bits binary").collect()
-    return np.bitwise_or.reduce([np.frombuffer(r.bits, np.uint8) for r in parts]).tobytes() if parts else bytes(1 << _BITS >> 3)
-
-
-def _hits(docs: DataFrame, bitmap: bytes, sizes: list[int], window: int) -> DataFrame:
+def _hits(docs: DataFrame, known: HashFilter, sizes: list[int], window: int) -> DataFrame:
     """Each document's word count and its places that a window's shingle may be at, with the words around."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(np.frombuffer(shared.value, np.uint8), bitorder="little").view(bool)
+        known = shared.value
         for batch, texts in text_blocks(batches, "text"):
             words, first = hashed_words(texts, LETTERS)
             hits: list[list[dict]] = [[] for _ in texts]
             for size in sizes:
                 runs = shingles(words, size) if len(words) >= size else np.empty(0, np.uint64)
-                for at in np.flatnonzero(known[(runs & np.uint64((1 << _BITS) - 1)).astype(np.int64)]):
+                for at in np.flatnonzero(known.may_hold(runs)):
                     i = int(np.searchsorted(first, at, side="right")) - 1
                     if at + size <= first[i + 1]:
                         lo, hi = max(first[i], at - window + size), min(first[i + 1], at + window)
@@ -108,7 +88,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 13) -> Da
     loads = shingle_loads(docs, "text", LETTERS, SHINGLE)
     windows = stored(_windows(items.select(F.col("item_id").cast("string").alias("item_id"), "text"), loads, window), "benchmark-windows")
     sizes = sorted(r[0] for r in windows.select("size").distinct().collect())
-    hits = _hits(docs, _bitmap(windows), sizes, window)
+    hits = _hits(docs, HashFilter.of(windows, "shingle"), sizes, window)
     found = hits.select("doc_id", "n_words", F.explode_outer("hits").alias("hit")).select("doc_id", "n_words", "hit.*")
     begin, length = F.col("left") - F.col("place") + 1, F.size("window")
     inside = (F.col("left") >= F.col("place")) & (begin - 1 + length <= F.size("around"))

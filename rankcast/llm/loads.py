@@ -39,6 +39,38 @@ def summed_arrays(df: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], n
     return np.sum([np.zeros(size, kind), *(np.frombuffer(r.part, kind) for r in parts)], axis=0)
 
 
+class HashFilter:
+    """A bitmap of fixed size (2 MB) that tells hashes outside of a set from those that may be in it."""
+
+    BITS = 24
+
+    def __init__(self, bits: bytes):
+        self.bits = bits
+
+    @classmethod
+    def of(cls, df: DataFrame, column: str) -> HashFilter:
+        """The filter for all values of a long column that holds hashes."""
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = np.zeros(1 << cls.BITS >> 3, np.uint8)
+            for batch in batches:
+                own = batch.column(0)
+                if pa.types.is_binary(own.type):
+                    for bits in own:
+                        seen |= np.frombuffer(bits.as_py(), np.uint8)
+                else:
+                    at = own.to_numpy(zero_copy_only=False).astype(np.int64) & ((1 << cls.BITS) - 1)
+                    np.bitwise_or.at(seen, at >> 3, (1 << (at & 7)).astype(np.uint8))
+            yield pa.record_batch([pa.array([seen.tobytes()], pa.binary())], ["bits"])
+
+        parts = df.select(column).mapInArrow(mark, "bits binary").repartition(4).mapInArrow(mark, "bits binary").collect()
+        return cls(np.bitwise_or.reduce([np.zeros(1 << cls.BITS >> 3, np.uint8), *(np.frombuffer(r.bits, np.uint8) for r in parts)]).tobytes())
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes.astype(np.int64) & ((1 << self.BITS) - 1)
+        return (np.frombuffer(self.bits, np.uint8)[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def shingle_loads(docs: DataFrame, text: str, kind: np.ndarray, size: int, cells: int = CELLS) -> np.ndarray:
     """Counts of all ``size``-word shingles of ``docs[text]`` by ``hash % cells``."""
 

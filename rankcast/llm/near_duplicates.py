@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.llm.components import components
-from rankcast.llm.loads import shingle_loads
+from rankcast.llm.loads import HashFilter, shingle_loads
 from rankcast.llm.storage import checkpointed, stored
 from rankcast.llm.words import SPACED, hashed_words, mixed, shingles, text_blocks
 
@@ -104,10 +104,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
 def _candidates(profiles: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of representatives of different groups that share a tile and whose signatures allow a link."""
-    own = profiles.select("doc_id", "n_shingles", F.explode("rare").alias("shingle")).join(groups, "doc_id", "left")
-    own = own.withColumn("component", F.coalesce("component", "doc_id"))
-    mixed_tiles = own.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("shingle")
-    own = own.join(mixed_tiles, "shingle").withColumn("band", F.floor(F.log(F.col("n_shingles") + 0.0) / F.log(F.lit(100.5 / percent))))
+    own = profiles.select("doc_id", "n_shingles", "rare").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    tiles = own.select("component", F.explode("rare").alias("shingle")).groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    mixed_tiles = checkpointed(tiles.filter("lo < hi").select("shingle"))
+    shared = profiles.sparkSession.sparkContext.broadcast(HashFilter.of(mixed_tiles, "shingle"))
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # leaves out most shingles that the join would drop
+            rare = batch.column("rare")
+            at = np.repeat(np.arange(len(batch)), rare.value_lengths().to_numpy())
+            shingle = rare.flatten()
+            ok = shared.value.may_hold(shingle.to_numpy())
+            rows = batch.select(["doc_id", "n_shingles", "component"]).take(pa.array(at[ok]))
+            yield pa.record_batch([*rows.columns, shingle.filter(pa.array(ok))], ["doc_id", "n_shingles", "component", "shingle"])
+
+    own = own.mapInArrow(explode, "doc_id long, n_shingles long, component long, shingle long").join(mixed_tiles, "shingle").withColumn("band", F.floor(F.log(F.col("n_shingles") + 0.0) / F.log(F.lit(100.5 / percent))))
     own = checkpointed(own)
     a = own.select("shingle", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
     b = own.select("shingle", "band", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
