@@ -5,8 +5,8 @@ comparing all pairs:
 
 1. Documents with equal sets fold into one representative.
 2. A few minimum hashes of each set propose one partner each, the smallest id with the same
-   value. Links that hold fold large groups of near copies, so that their members need not be
-   compared with each other later.
+   value, then others drawn at random. Links that hold fold large groups of near copies, so that
+   their members need not be compared with each other later.
 3. Two sets that reach the threshold share a shingle among the rarest of each. Documents meet in
    tiles named by such a shingle and a band of set sizes, unless all documents of the tile
    are in one group already. Shingles are put in order by how common they are in the corpus, so that
@@ -73,14 +73,18 @@ def _profiles(docs: DataFrame, size: int, percent: int, keys: int) -> DataFrame:
     return docs.mapInArrow(profile, _PROFILE)
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
+def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """Sets of the documents in ``ids``, and of a few others. Texts are not shuffled to find them."""
+    shared = docs.sparkSession.sparkContext.broadcast(HashFilter.of(ids, "doc_id"))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches, "text"):
+        named = (b.filter(pa.array(shared.value.may_hold(b.column("doc_id").to_numpy(zero_copy_only=False)))) for b in batches)
+        for batch, texts in text_blocks(named, "text"):
             words, first = hashed_words(texts, SPACED)
             own = [np.unique(shingles(words[first[i] : first[i + 1]], size)).tobytes() for i in range(len(texts))]
             yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(own, pa.binary())], ["doc_id", "own"])
 
-    return docs.mapInArrow(sets, "doc_id long, own binary")
+    return docs.filter("doc_id is not null").mapInArrow(sets, "doc_id long, own binary")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -96,8 +100,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
     pairs = checkpointed(pairs)
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _sets(docs.join(named, "doc_id", "left_semi"), size)
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), size)
     a, b = (sets.select(F.col("doc_id").alias(c), F.col("own").alias(f"own_{c}")) for c in "ab")
     return checkpointed(pairs.join(b, "b").join(a, "a").select("a", "b", "own_a", "own_b").mapInArrow(check, "a long, b long"))
 
@@ -136,6 +139,22 @@ def _candidates(profiles: DataFrame, groups: DataFrame, percent: int) -> DataFra
     return pairs.filter(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
 
 
+def _grouped(links: DataFrame) -> DataFrame:
+    return checkpointed(components(links).withColumnsRenamed({"node": "doc_id"}))
+
+
+def _other_partners(proposed: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
+    """Pairs for groups that share a minimum hash but are not linked yet: one member of each with one document drawn from all that have the hash.
+
+    The draw mostly falls on the largest group, and on another of its members for each hash."""
+    own = proposed.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    drawn = F.min(F.struct(F.xxhash64("doc_id", "pos", F.lit(seed)), "doc_id", "component"))
+    members = own.groupBy("pos", "col", "component").agg(drawn.alias("one"))
+    heads = members.groupBy("pos", "col").agg(F.min("one").alias("head"), F.count("*").alias("n")).filter("n > 1")
+    both = members.join(heads, ["pos", "col"]).filter("component <> head.component")
+    return both.select(F.least("one.doc_id", "head.doc_id").alias("a"), F.greatest("one.doc_id", "head.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, keys: int = 6) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -159,8 +178,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     proposed = firsts.select("doc_id", F.posexplode("least"))
     centres = proposed.groupBy("pos", "col").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
     stars = proposed.join(centres, ["pos", "col"]).filter("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = _verified(stars, docs, size, percent)
-    groups = checkpointed(components(links).withColumnsRenamed({"node": "doc_id"}))
+    groups = _grouped(_verified(stars, docs, size, percent))
+    for again in range(2):
+        links = _verified(_other_partners(proposed, groups, again), docs, size, percent)
+        groups = _grouped(groups.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(links))
 
     more = _verified(_candidates(firsts, groups, percent), docs, size, percent)
     known = groups.select(F.col("component").alias("a"), F.col("doc_id").alias("b"))
