@@ -30,6 +30,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(below.select("hi", F.col("least").alias("lo"))).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or has one edge, to a centre below it."""
+    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up")).union(edges.select(F.col("lo").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("leaf")).filter("ups > 1 or (ups = 1 and leaf = 0)").isEmpty()
+
+
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """The component of every node that has a link to another: columns ``node`` and ``component``.
 
@@ -41,12 +47,6 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         F.col("hi").isNotNull() & F.col("lo").isNotNull()
     )
     edges = checkpointed(edges.distinct())
-    mark = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if now == mark or not now[0]:
-            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
-                edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
-            )
-        mark = now
+    while not _all_stars(edges):
         edges = checkpointed(_small_star(_large_star(edges)))
+    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())

@@ -87,7 +87,21 @@ def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return docs.filter("doc_id is not null").mapInArrow(sets, "doc_id long, own binary")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose sizes and signatures leave room for the threshold."""
+    for c in "ab":
+        pairs = pairs.join(profiles.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")), c)
+    first = F.size("bits_a") <= F.size("bits_b")
+    short, long = F.when(first, F.col("bits_a")).otherwise(F.col("bits_b")), F.when(first, F.col("bits_b")).otherwise(F.col("bits_a"))
+    half = F.size(short)  # sets of similar size have signatures of one width or of twice the width
+    folded = F.when(F.size(long) == half, long).otherwise(F.zip_with(F.slice(long, 1, half), F.slice(long, half + 1, half), lambda x, y: x.bitwiseXOR(y)))
+    differ = F.aggregate(F.zip_with(short, folded, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    # |a| + |b| - 2 overlap = members in one set only; the threshold allows (100 - p) / (100 + p) of |a| + |b|
+    return pairs.filter(sizes).filter(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+
+
+def _verified(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets reach the threshold, by intersecting the sorted sets."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +113,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 ok.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    pairs = checkpointed(pairs)
+    pairs = checkpointed(_possible(pairs, profiles, percent))
     sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), size)
     a, b = (sets.select(F.col("doc_id").alias(c), F.col("own").alias(f"own_{c}")) for c in "ab")
     return checkpointed(pairs.join(b, "b").join(a, "a").select("a", "b", "own_a", "own_b").mapInArrow(check, "a long, b long"))
@@ -126,29 +140,19 @@ def _candidates(profiles: DataFrame, groups: DataFrame, percent: int) -> DataFra
     a = own.select("shingle", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
     b = own.select("shingle", "band", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
     fits = (F.col("c_a") != F.col("c_b")) & (F.struct("n_a", "a") < F.struct("n_b", "b")) & (F.col("n_b") * percent <= F.col("n_a") * 100)
-    pairs = a.join(b, ["shingle", "band"]).filter(fits).select("a", "b", "n_a", "n_b").distinct()
-
-    bits_a, bits_b = (profiles.select(F.col("doc_id").alias(c), F.col("bits").alias(f"bits_{c}")) for c in "ab")
-    pairs = pairs.join(bits_a, "a").join(bits_b, "b")
-    half = F.size("bits_a")
-    folded = F.when(F.size("bits_b") == half, F.col("bits_b")).otherwise(
-        F.zip_with(F.slice("bits_b", 1, half), F.slice("bits_b", half + 1, half), lambda x, y: x.bitwiseXOR(y))
-    )
-    differ = F.aggregate(F.zip_with("bits_a", folded, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    # |a| + |b| - 2 overlap = members in one set only; the threshold allows (100 - p) / (100 + p) of |a| + |b|
-    return pairs.filter(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+    return a.join(b, ["shingle", "band"]).filter(fits).select("a", "b").distinct()
 
 
 def _grouped(links: DataFrame) -> DataFrame:
     return checkpointed(components(links).withColumnsRenamed({"node": "doc_id"}))
 
 
-def _other_partners(proposed: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
+def _other_partners(proposed: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs for groups that share a minimum hash but are not linked yet: one member of each with one document drawn from all that have the hash.
 
     The draw mostly falls on the largest group, and on another of its members for each hash."""
     own = proposed.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    drawn = F.min(F.struct(F.xxhash64("doc_id", "pos", F.lit(seed)), "doc_id", "component"))
+    drawn = F.min(F.struct(F.xxhash64("doc_id", "pos"), "doc_id", "component"))
     members = own.groupBy("pos", "col", "component").agg(drawn.alias("one"))
     heads = members.groupBy("pos", "col").agg(F.min("one").alias("head"), F.count("*").alias("n")).filter("n > 1")
     both = members.join(heads, ["pos", "col"]).filter("component <> head.component")
@@ -178,12 +182,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     proposed = firsts.select("doc_id", F.posexplode("least"))
     centres = proposed.groupBy("pos", "col").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")
     stars = proposed.join(centres, ["pos", "col"]).filter("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    groups = _grouped(_verified(stars, docs, size, percent))
-    for again in range(2):
-        links = _verified(_other_partners(proposed, groups, again), docs, size, percent)
-        groups = _grouped(groups.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(links))
+    groups = _grouped(_verified(stars, firsts, docs, size, percent))
+    links = _verified(_other_partners(proposed, groups), firsts, docs, size, percent)
+    groups = _grouped(groups.select(F.col("component").alias("a"), F.col("doc_id").alias("b")).union(links))
 
-    more = _verified(_candidates(firsts, groups, percent), docs, size, percent)
+    more = _verified(_candidates(firsts, groups, percent), firsts, docs, size, percent)
     known = groups.select(F.col("component").alias("a"), F.col("doc_id").alias("b"))
     found = components(known.union(more).union(copies)).withColumnsRenamed({"node": "doc_id", "component": "component_id"})
     return every.select("doc_id", "n_shingles").join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

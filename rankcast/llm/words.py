@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words are runs of anything but ASCII white space.
 SPACED = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)])
@@ -75,15 +76,13 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 22) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Cut record batches so that the texts of a piece hold about ``limit`` bytes, one text at least."""
     for batch in batches:
-        texts = batch.column(column).cast(pa.binary()).to_pylist()
-        at, held = 0, 0
-        for i, t in enumerate(texts):
-            if held and held + len(t or b"") > limit:
-                yield batch.slice(at, i - at), texts[at:i]
-                at, held = i, 0
-            held += len(t or b"")
-        if at < len(texts):
-            yield batch.slice(at), texts[at:]
+        texts = batch.column(column).cast(pa.binary())
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(texts):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, side="right")))
+            yield batch.slice(at, to - at), texts.slice(at, to - at).to_pylist()
+            at = to
