@@ -25,10 +25,9 @@ def weighted_sum(weights: Iterable[tuple[str, int, int]]) -> Column:
     total = None
     for name, num, den in weights:
         v = stat_or_zero(name)
+        term = v * F.lit(float(abs(num))) if abs(num) != 1 else v
         if den != 1:
-            term = v / F.lit(float(den))
-        else:
-            term = v * F.lit(float(abs(num))) if abs(num) != 1 else v
+            term = term / F.lit(float(den))
         if total is None:
             total = term if num > 0 else -term
         else:

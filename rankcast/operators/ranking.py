@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankcast.session import checkpoint_root
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -59,6 +61,7 @@ def ordinal_rank(
         w = Window.partitionBy(*by).orderBy(*order)
         return df.withColumn(rank_col, F.row_number().over(w).cast("long"))
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(list(by)) + list(order)
     numbered = (

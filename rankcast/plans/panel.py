@@ -54,7 +54,7 @@ def ingest_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_partitioned(spark, f"{target}/panel", tables.PLAYER_SEASONS)
 
 
-MERGE_CUTOFF = dt.datetime(2025, 1, 1)
+MERGE_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def merge_season_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def rank_players(current: DataFrame, points: str) -> DataFrame:
         F.col(points).alias("fantasy_pts"),
     )
     order = [F.col("fantasy_pts").desc_nulls_last(), F.col("provider_player_id").asc()]
-    ranked = ranking.ordinal_rank(rows, RANK_GROUP, order)
+    ranked = ranking.ordinal_rank(rows, RANK_GROUP, order, method="window")
     return ranked.select("league_id", "season", "segment", "rank", "provider_player_id", "player_name", "fantasy_pts")
 
 

@@ -8,6 +8,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+#: Version of saved models and backtest results.
+FORMAT = 2
+
 
 def build_session(master: str | None = None, app: str = "rankcast", shuffle_partitions: int | None = None) -> SparkSession:
     """Return a SparkSession configured for the ranking jobs.
@@ -54,7 +57,8 @@ def work_path(spark: SparkSession, kind: str, source: str) -> str:
     The name carries a digest of the source path so that jobs over different inputs never
     share state, while reruns over the same input find their earlier output.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    named = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(named.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/rankcast/{kind}/{digest}"
 
 
@@ -73,3 +77,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def versioned_path(spark: SparkSession, kind: str, data_dir: str, *settings: object, table: str = "player_seasons") -> str:
+    """A folder for results learned from ``table`` as it is now, under ``settings``.
+
+    The name carries the size and time of each of the table's files, so changed data never meet
+    results learned from their earlier state. ``FORMAT`` changes whenever the code would learn something else.
+    """
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    state = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+    digest = hashlib.sha1(repr((FORMAT, state, settings)).encode()).hexdigest()[:12]
+    return f"{work_path(spark, kind, data_dir)}/{digest}"

@@ -44,32 +44,31 @@ def _run(query) -> None:
 # ---------------------------------------------------------------------------- landing
 
 
-def ingest_provider_snapshots(spark: SparkSession, data_dir: str, dedup_horizon: str = "7 days") -> DataFrame:
-    """Land provider records as a validated table partitioned by season.
-
-    Valid records are appended once per record_id: redeliveries are identical rows, so
-    de-duplicating on (record_id, ingested_at) under a watermark on ``ingested_at`` drops them
-    while letting old state expire. Invalid records are appended to a quarantine table with
-    their reason. Both sinks are Spark's exactly-once file sink, so a restart neither loses nor
-    repeats records. Returns the landed table.
+def ingest_provider_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land provider records as a validated table partitioned by season and arrival date.
+
+    Valid records are landed once per record_id, however late or in whatever order their files come. A
+    redelivered record repeats its arrival time, so a batch is compared only with the arrival dates
+    that it contains. Each batch writes partitions of its own, so a batch replayed after a failure rewrites them. Invalid records go to
+    a quarantine table with their reason. Returns the landed table.
     """
-    root = work_path(spark, "snapshot-landing", data_dir)
-    raw = record_stream(spark, data_dir)
-    reason = cleaning.first_failure(cleaning.snapshot_rules())
-    tagged = raw.withColumn("_reason", reason)
-    valid = (
-        tagged.filter(F.col("_reason").isNull())
-        .drop("_reason")
-        .withWatermark("ingested_at", dedup_horizon)
-        .dropDuplicates(["record_id", "ingested_at"])
-    )
-    valid = cleaning.nan_to_null(valid, ["projected_total_points", "total_points"])
+    root = work_path(spark, "snapshot-records", data_dir)
+    tagged = record_stream(spark, data_dir).withColumn("_reason", cleaning.first_failure(cleaning.snapshot_rules()))
+    valid = cleaning.nan_to_null(tagged.filter(F.col("_reason").isNull()).drop("_reason"), ["projected_total_points", "total_points"])
     valid = valid.withColumn("player_name", F.regexp_replace("player_name", r"^\s+|\s+$", ""))
     bad = tagged.filter(F.col("_reason").isNotNull()).select("record_id", F.col("_reason").alias("reason"))
-    q1 = (
-        valid.writeStream.format("parquet").option("path", f"{root}/records").option("checkpointLocation", f"{root}/_ck_records")
-        .partitionBy("season").trigger(availableNow=True).start()
-    )
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("arrival_date", F.to_date("ingested_at")).dropDuplicates(["record_id"])
+        if path_exists(spark, f"{root}/records"):
+            landed = spark.read.schema("record_id bigint, season int, arrival_date date, batch_id bigint").parquet(f"{root}/records")
+            landed = landed.filter(F.col("batch_id") != batch_id).join(new.select("arrival_date").distinct(), "arrival_date", "left_semi")
+            new = new.join(landed.select("record_id"), "record_id", "left_anti")
+        new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "season", "arrival_date", "batch_id"
+        ).parquet(f"{root}/records")
+
+    q1 = valid.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/_ck_records").trigger(availableNow=True).start()
     q2 = (
         bad.writeStream.format("parquet").option("path", f"{root}/quarantine").option("checkpointLocation", f"{root}/_ck_quarantine")
         .trigger(availableNow=True).start()
@@ -187,11 +186,11 @@ def stream_daily_fetch_volume(spark: SparkSession, data_dir: str, grace_hours: i
     A record counts only if it arrived within the grace period. Each micro-batch appends its
     counted records to a staging table (one folder per batch id, so a replayed batch rewrites
     its own folder), advances the arrival watermark, and writes the exact counts of every day
-    whose grace has now passed (one folder per day, so re-emitting a day rewrites the same
-    rows). With ``flush`` the days still open when the available input is exhausted are
+    whose grace has now passed (one folder per day, so emitting a day again rewrites its
+    rows). A day that was written already is written again when a batch adds records to it. With ``flush`` the days still open when the available input is exhausted are
     emitted too, as no further records can arrive for a finished input.
     """
-    root = work_path(spark, "daily-volume", data_dir)
+    root = work_path(spark, "daily-fetch-volume", data_dir)
     raw = record_stream(spark, data_dir)
     bad = None
     for _, cond in cleaning.snapshot_rules():
@@ -212,15 +211,15 @@ def stream_daily_fetch_volume(spark: SparkSession, data_dir: str, grace_hours: i
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(f"{root}/staging")
+        ).partitionBy("fetch_day", "batch_id").parquet(f"{root}/staging")
         staged = spark.read.parquet(f"{root}/staging")
         mark = staged.agg(F.max("ingested_at").alias("m"))
         closed = staged.select("fetch_day").distinct().crossJoin(mark).filter(
             F.to_timestamp(F.date_add("fetch_day", 1)) + F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(grace_hours)) < F.col("m")
         ).select("fetch_day")
         emitted = _read_or_empty(spark, f"{root}/out", VOLUME_SCHEMA).select("fetch_day").distinct()
-        closed = closed.join(emitted, "fetch_day", "left_anti")
-        emit(closed.checkpoint(eager=True))
+        changed = batch.select("fetch_day").distinct().join(emitted, "fetch_day", "left_semi")
+        emit(closed.join(emitted, "fetch_day", "left_anti").union(changed).checkpoint(eager=True))
 
     q = counted.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/_ck").trigger(availableNow=True).start()
     _run(q)

@@ -69,3 +69,10 @@ def test_ordinal_rank_without_broadcast(spark):
     a = ordinal_rank(df, ["g"], order).select("id", "rank")
     b = ordinal_rank(df, ["g"], order, broadcast_rows=0).select("id", F.col("rank").alias("r2"))
     assert a.join(b, "id").filter(F.col("rank") != F.col("r2")).count() == 0
+
+
+def test_weights_keep_their_numerator(spark):
+    from rankcast.functions.scoring import weighted_sum
+
+    df = spark.createDataFrame([(100.0,)], "yards double")
+    assert df.select(weighted_sum([("yards", 3, 10)])).first()[0] == 30.0

@@ -82,3 +82,20 @@ def test_daily_volume_is_the_same_when_landed_in_parts(spark, sf0001):
     parts = rows(feeds.stream_daily_fetch_volume(spark, d).toPandas())
     whole = rows(feeds.stream_daily_fetch_volume(spark, _copy_feed(sf0001)).toPandas())
     assert parts == whole
+
+
+def test_landing_in_two_parts_in_either_order_gives_the_whole_feed(spark, sf0001):
+    whole = _copy_feed(sf0001)
+    landed = rows(feeds.ingest_provider_snapshots(spark, whole).toPandas())
+    volume = rows(feeds.stream_daily_fetch_volume(spark, whole, grace_hours=10**6).toPandas())
+    for order in ((0, 1), (1, 0)):
+        feed = tempfile.mkdtemp(prefix="feed-")
+        os.mkdir(f"{feed}/free_agent_snapshots.parquet")
+        shutil.copy(os.path.join(sf0001, "leagues.parquet"), feed)
+        parts = _split_feed(spark, sf0001)
+        for i in order:
+            _land(parts[i], f"{feed}/free_agent_snapshots.parquet", f"part-{i}.parquet")
+            got = feeds.ingest_provider_snapshots(spark, feed)
+            counted = feeds.stream_daily_fetch_volume(spark, feed, grace_hours=10**6)
+        assert rows(got.toPandas()) == landed
+        assert rows(counted.toPandas()) == volume
