@@ -10,7 +10,8 @@ comparing all pairs:
 3. Two sets that reach the threshold share a shingle among the rarest of each. Documents meet in
    tiles named by such a shingle and a band of set sizes, unless all documents of the tile
    are in one group already. Shingles are put in order by how common they are in the corpus, so that
-   passages found in many documents do not make large tiles.
+   passages found in many documents do not make large tiles. Families of similar documents still do;
+   their tiles are cut into blocks of bounded size, which compare signatures without making a row for each pair.
 4. Hashed bitmap signatures bound the overlap of a pair from above by the bits in which they
    differ. Pairs within the bound have their sorted sets intersected.
 """
@@ -32,6 +33,10 @@ from rankcast.llm.words import SPACED, hashed_words, mixed, shingles, text_block
 
 _PROFILE = "doc_id long, n_shingles long, digest binary, least array<long>, rare array<long>, bits array<long>"
 _LONGS = pa.list_(pa.int64())
+#: Tiles with more documents than this are compared in blocks. Both ways find the same links.
+_LARGE_TILE = 64
+#: About how many longs of signatures one side of a block holds; each document counts for 64 more.
+_BLOCK = 1 << 17
 
 
 def signature(own: np.ndarray) -> np.ndarray:
@@ -119,6 +124,49 @@ def _verified(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, size: int,
     return checkpointed(pairs.join(b, "b").join(a, "a").select("a", "b", "own_a", "own_b").mapInArrow(check, "a long, b long"))
 
 
+def _block_pairs(block: pa.Table, percent: int) -> pa.Table:
+    """Pairs of a smaller and a larger document of the block whose sizes, groups and signatures allow a link."""
+    block = block.combine_chunks()
+    ids, sizes, groups = (block.column(c).to_numpy() for c in ("doc_id", "n_shingles", "component"))
+    smaller, larger = (np.flatnonzero(block.column(c).to_numpy(zero_copy_only=False)) for c in ("smaller", "larger"))
+    bits = block.column("bits").combine_chunks()
+    width, values = bits.value_lengths().to_numpy(), bits.flatten().to_numpy().view(np.uint64)  # of signed numbers, numpy counts the bits of the absolute value
+    start = np.cumsum(width) - width
+    sides = []
+    for w in np.unique(width[smaller]):  # signatures of one width form a matrix
+        rows = smaller[width[smaller] == w]
+        sides.append((int(w), rows, values[start[rows][:, None] + np.arange(w)]))
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for i in larger:
+        own = values[start[i] : start[i] + width[i]]
+        for w, rows, matrix in sides:
+            half = min(w, len(own))
+            near = (groups[rows] != groups[i]) & (sizes[i] * percent <= sizes[rows] * 100)
+            near &= (sizes[rows] < sizes[i]) | ((sizes[rows] == sizes[i]) & (ids[rows] < ids[i]))
+            rows = rows[near]
+            if len(rows):
+                folded = np.bitwise_xor.reduce(matrix[near].reshape(len(rows), -1, half), axis=1)
+                differ = np.bitwise_count(folded ^ np.bitwise_xor.reduce(own.reshape(-1, half), axis=0)).sum(axis=1, dtype=np.int64)
+                rows = rows[differ * (100 + percent) <= (sizes[rows] + sizes[i]) * (100 - percent)]
+                a.append(ids[rows])
+                b.append(np.full(len(rows), ids[i]))
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+
+def _large_tile_pairs(own: DataFrame, tiles: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Pairs within ``tiles``. Each side of a tile is dealt over its blocks, and each block of one side meets each of the other."""
+    rows = own.join(tiles.select("shingle"), "shingle").join(profiles.select("doc_id", "bits"), "doc_id")
+    rows = rows.withColumn("tile", F.explode(F.array("band", F.col("band") + 1))).withColumn("larger", F.col("tile") == F.col("band"))
+    weight = F.ceil(F.sum(F.size("bits") + 64) / _BLOCK).cast("int")
+    blocks = rows.groupBy("shingle", "tile").agg(weight.alias("n"), F.max("larger").alias("both")).filter("both").drop("both")
+    rows = rows.join(blocks, ["shingle", "tile"]).withColumn("own", F.pmod(F.xxhash64("doc_id"), "n").cast("int"))
+    every = F.sequence(F.lit(0), F.col("n") - 1)
+    cells = F.transform(every, lambda k: F.struct(F.col("own").alias("x"), k.alias("y"), F.lit(True).alias("smaller"), (F.col("larger") & (k == F.col("own"))).alias("larger")))
+    others = F.transform(F.filter(every, lambda k: F.col("larger") & (k != F.col("own"))), lambda k: F.struct(k.alias("x"), F.col("own").alias("y"), F.lit(False).alias("smaller"), F.lit(True).alias("larger")))
+    rows = rows.withColumn("cell", F.explode(F.concat(cells, others))).select("shingle", "tile", "cell.*", "doc_id", "n_shingles", "component", "bits")
+    return rows.groupBy("shingle", "tile", "x", "y").applyInArrow(lambda block: _block_pairs(block, percent), "a long, b long")
+
+
 def _candidates(profiles: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of representatives of different groups that share a tile and whose signatures allow a link."""
     own = profiles.select("doc_id", "n_shingles", "rare").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -136,11 +184,14 @@ def _candidates(profiles: DataFrame, groups: DataFrame, percent: int) -> DataFra
             yield pa.record_batch([*rows.columns, shingle.filter(pa.array(ok))], ["doc_id", "n_shingles", "component", "shingle"])
 
     own = own.mapInArrow(explode, "doc_id long, n_shingles long, component long, shingle long").join(mixed_tiles, "shingle").withColumn("band", F.floor(F.log(F.col("n_shingles") + 0.0) / F.log(F.lit(100.5 / percent))))
-    own = checkpointed(own)
+    every = checkpointed(own)
+    large = checkpointed(every.groupBy("shingle").count().filter(F.col("count") > _LARGE_TILE))
+    own = every.join(large, "shingle", "left_anti")
     a = own.select("shingle", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
     b = own.select("shingle", "band", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
     fits = (F.col("c_a") != F.col("c_b")) & (F.struct("n_a", "a") < F.struct("n_b", "b")) & (F.col("n_b") * percent <= F.col("n_a") * 100)
-    return a.join(b, ["shingle", "band"]).filter(fits).select("a", "b").distinct()
+    pairs = a.join(b, ["shingle", "band"]).filter(fits).select("a", "b")
+    return pairs.union(_large_tile_pairs(every, large, profiles, percent)).distinct()
 
 
 def _grouped(links: DataFrame) -> DataFrame:

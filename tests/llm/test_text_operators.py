@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rankcast.llm import (
@@ -37,15 +38,10 @@ def test_components_match_union_find(spark):
     assert got == {i: root(i) for i in got} and all(i in got for a, b in links if a is not None and b is not None and a != b for i in (a, b))
 
 
-def test_near_duplicates_match_brute_force(spark):
-    docs, draw = [], random.Random(2)
-    for i in range(60):
-        base = _words(draw.choice([3, 8, 60, 300]), i // 6)
-        for _ in range(draw.randrange(4)):
-            base[draw.randrange(len(base))] = "changed"
-        docs.append((i, " ".join(base).upper() if i % 7 == 0 else "\n".join(base)))
+def _brute_force_groups(docs):
+    """Set size and smallest linked id of each document, from comparing every pair."""
     sets = {}
-    for i, text in docs + ODD:
+    for i, text in docs:
         w = (text or "").lower().split()
         sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     parent = {i: i for i in sets}
@@ -61,11 +57,60 @@ def test_near_duplicates_match_brute_force(spark):
             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 x, y = root(a), root(b)
                 parent[max(x, y)] = min(x, y)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(docs + ODD, "doc_id long, text string")).collect()}
-    assert got == {i: (len(sets[i]), root(i)) for i in sets}
+    return {i: (len(sets[i]), root(i)) for i in sets}
+
+
+def _found_groups(spark, docs):
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"))
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()}
+
+
+def test_near_duplicates_match_brute_force(spark):
+    docs, draw = [], random.Random(2)
+    for i in range(60):
+        base = _words(draw.choice([3, 8, 60, 300]), i // 6)
+        for _ in range(draw.randrange(4)):
+            base[draw.randrange(len(base))] = "changed"
+        docs.append((i, " ".join(base).upper() if i % 7 == 0 else "\n".join(base)))
+    got = _found_groups(spark, docs + ODD)
+    assert got == _brute_force_groups(docs + ODD)
     assert len({c for _, c in got.values()}) >= 10
 
 
+@pytest.mark.parametrize("block", [near_duplicates._BLOCK, 3000])
+def test_large_family_of_similar_documents_matches_brute_force(spark, monkeypatch, block):
+    """Hundreds of versions of one text, many of them just short of the threshold, in one block and in several."""
+    monkeypatch.setattr(near_duplicates, "_BLOCK", block)
+    base, draw, docs = _words(130, 99), random.Random(3), []
+    for i in range(240):
+        words = base[: draw.randrange(110, 131)]
+        for _ in range(draw.randrange(2, 7)):
+            words[draw.randrange(len(words))] = f"new{draw.randrange(10**6)}"
+        docs.append((i, " ".join(words)))
+    got = _found_groups(spark, docs)
+    assert got == _brute_force_groups(docs)
+    assert 20 < len({c for _, c in got.values()}) < 240
+
+
+def test_signature_bound_in_a_block_keeps_every_link():
+    draw = np.random.default_rng(4)
+    base = draw.integers(0, 2**63, 140, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[: draw.integers(100, 140)], draw.integers(0, 2**63, draw.integers(0, 30), dtype=np.uint64)])) for _ in range(90)]
+    rows = [(i, len(s), i // 2, [int(x) for x in near_duplicates.signature(s)]) for i, s in enumerate(sets)]
+    block = pa.table({
+        "doc_id": [r[0] for r in rows], "n_shingles": [r[1] for r in rows], "component": [r[2] for r in rows],
+        "bits": pa.array([r[3] for r in rows], pa.list_(pa.int64())), "smaller": [True] * 90, "larger": [True] * 90,
+    })
+    got = set(zip(*near_duplicates._block_pairs(block, 80).to_pydict().values()))
+    linked = set()
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets):
+            both = len(np.intersect1d(x, y))
+            if i // 2 != j // 2 and (len(x), i) < (len(y), j) and 100 * both >= 80 * (len(x) + len(y) - both):
+                linked.add((i, j))
+    assert linked and linked <= got and len(got) < 90 * 89 // 2
+
+
 def test_contamination_finds_exact_windows(spark):
     item, short = _words(20, 5), ["only", "two"]
     docs = [(1, "a b " + " ".join(item[3:17]) + " c"), (2, " ".join(item[:12])), (3, "x only, TWO y"), *ODD]
