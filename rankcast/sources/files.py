@@ -3,6 +3,9 @@ records landed as JSON."""
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,13 +13,26 @@ from pyspark.sql import types as T
 from rankcast.sources.tables import FREE_AGENT_SNAPSHOTS
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV; with a schema the types are declared, otherwise they are inferred."""
     reader = spark.read.option("header", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, one list for each distinct header line."""
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+    )
+    first = lines.filter("block = 0").groupBy("file").agg(F.min_by("value", "pos").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [[unquote(f) for f in g.files] for g in groups]
+
+
 def ranked_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ranking CSV files and number each file's data lines 1..n in file order.
 
@@ -25,8 +41,17 @@ def ranked_files(spark: SparkSession, path: str, schema: T.StructType | None = N
     line number comes from (file, split start, position within the task). Each file is one
     bounded ranking, so the numbering is a window per file. Returns the file's columns plus
     ``file_path`` and ``line_no``.
+
+    Without a schema, files may have different headers: columns are matched by name, and those that
+    a file lacks are null.
     """
-    df = csv_scan(spark, path, schema)
+    headers = [] if schema is not None else _files_by_header(spark, path)
+    if len(headers) < 2:
+        return _numbered(csv_scan(spark, path, schema))
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [_numbered(csv_scan(spark, files)) for files in headers])
+
+
+def _numbered(df: DataFrame) -> DataFrame:
     tagged = df.select(
         "*",
         F.col("_metadata.file_path").alias("file_path"),

@@ -87,3 +87,13 @@ def test_ranked_files_number_lines_across_splits(spark, tmp_path):
         *[F.lit(None).cast("double").alias(c) for c in ("passing_yards", "rushing_yards", "rush_touchdown", "pass_touchdown",
           "interception", "receiving_yards", "receptions", "receiving_touchdown", "fumble")])).collect()}
     assert scanned == {("WR", "model"), ("WR", "final")}
+
+
+def test_ranked_files_match_columns_of_different_headers_by_name(spark, tmp_path):
+    # Made-up ranking files of two positions.
+    from rankcast.sources.files import ranked_files
+
+    (tmp_path / "qb list.csv").write_text(",player_name,passing_yards\n5,Ann,4000\n2,Bo,3000\n")
+    (tmp_path / "wr.csv").write_text(",player_name,receiving_yards\n1,Cy,900\n")
+    got = {(r.player_name, r.line_no, r.passing_yards, r.receiving_yards) for r in ranked_files(spark, str(tmp_path)).collect()}
+    assert got == {("Ann", 1, 4000, None), ("Bo", 2, 3000, None), ("Cy", 1, None, 900)}
