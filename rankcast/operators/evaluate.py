@@ -45,11 +45,6 @@ def largest_misses(matched: DataFrame, by: Sequence[str], order_after: Sequence[
     return top_n(matched, by, order, k, "miss_no")
 
 
-def cutoff_table(spark, cutoffs: dict[str, int], segment: str = "segment") -> DataFrame:
-    """The per-segment cut-offs as a four-row DataFrame (a fixed, tiny dimension)."""
-    return spark.createDataFrame([(s, int(n)) for s, n in cutoffs.items()], f"{segment} string, cutoff int")
-
-
 def within_cutoff(df: DataFrame, cutoffs: dict[str, int], rank: str = "rank", segment: str = "segment") -> DataFrame:
     """Rows whose rank is within their segment's cut-off; other segments are dropped.
 
