@@ -28,6 +28,9 @@ STATS = (
     "fumble",
 )
 
+# Attributes and rates whose earlier values are model inputs beside those of the stats.
+ATTRIBUTES = ("draft_year", "age", "years_exp", "passer_rating", "comp_pct", "ypa", "team_targets_share")
+
 # Yardage stats that get a career-best-to-date column.
 YARDAGE_STATS = ("passing_yards", "rushing_yards", "receiving_yards")
 

@@ -17,7 +17,7 @@ from rankcast.functions.names import normal_name
 from rankcast.functions.scoring import fantasy_points
 from rankcast.operators import evaluate
 from rankcast.session import work_path
-from rankcast.sources import sinks, tables
+from rankcast.sources import files, sinks, tables
 
 LIST_STATS = list(STATS)
 
@@ -62,6 +62,13 @@ def ranked_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranked_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the landed ranking files, ranked by line order whatever columns each file has."""
+    lines = files.ranked_contents(tables.ranking_files(spark, data_dir), {"lead_index": "", "player_name": "player_name", "fantasy_pts": "fantasy_pts"} | {c: c for c in LIST_STATS})
+    numbers = [F.col(c).try_cast("double").alias(c) for c in ("fantasy_pts", *LIST_STATS)]
+    return lines.select("file_path", "line_no", F.col("lead_index").try_cast("long").alias("lead_index"), "player_name", *numbers)
+
+
 def ranked_list_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: line count, gapless numbering, non-increasing points, repeated names, and
     negative and zero scores. A file is one bounded ranking, so the order check is a window
@@ -215,6 +222,24 @@ def compare_rankings_aliased(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_lines(model.drop("original_name", "aliased"), lines.filter(F.col("kind") == "projected"))
 
 
+def valuation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often players called undervalued or overvalued really finished above or below the provider's rank.
+
+    A call is compared with every final line of its name. The final ranks of a name are few, so they join as one array."""
+    finals = scanned(spark, data_dir).filter(F.col("kind") == "final").groupBy("run", "segment", "player_name").agg(F.collect_list("rank").alias("_actual"))
+    calls = compare_rankings_aliased(spark, data_dir).join(finals, ["run", "segment", "player_name"], "left")
+    sign = F.when(F.col("verdict") == "undervalued", 1).otherwise(-1)
+    gains = F.transform(F.coalesce("_actual", F.array().cast("array<bigint>")), lambda a: sign * (F.col("provider_rank") - a))
+    agg = calls.withColumn("_gains", gains).groupBy("run", "season", "segment", "verdict").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.sum(F.size("_gains")).alias("n_matched"),
+        F.sum(F.size(F.filter("_gains", lambda g: g > 0))).alias("n_hits"),
+        F.sum(F.aggregate("_gains", F.lit(0).cast("long"), lambda s, g: s + g)).alias("_gain"),
+    )
+    pairs = F.when(F.col("n_matched") > 0, F.col("n_matched"))
+    return agg.select("run", "season", "segment", "verdict", "n_calls", "n_matched", "n_hits", (F.col("n_hits") / pairs).alias("hit_rate"), (F.col("_gain") / pairs).alias("mean_gain"))
+
+
 def export_comparison(comparison: DataFrame, path: str) -> None:
     """Write one table per verdict and segment."""
     sinks.report_sink(comparison, path, ["verdict", "segment"])

@@ -140,6 +140,21 @@ COMPARE_RANKINGS_SQL = LINES_CTE_SQL + _COMPARE_SQL.format(name="player_name", s
 
 COMPARE_RANKINGS_ALIASED_SQL = LINES_CTE_SQL + _COMPARE_SQL.format(name="new_name", src="aliased")
 
+VALUATION_HIT_RATE_SQL = COMPARE_RANKINGS_ALIASED_SQL.replace(", m AS (", ", calls AS (WITH m AS (") + """
+), gains AS (
+    SELECT c.run, c.season, c.segment, c.verdict,
+           CASE WHEN verdict = 'undervalued' THEN provider_rank - actual_rank ELSE actual_rank - provider_rank END AS gain
+    FROM calls c JOIN finals USING (run, segment, player_name)
+), called AS (SELECT run, season, segment, verdict, count(*) AS n_calls FROM calls GROUP BY ALL),
+graded AS (
+    SELECT run, segment, verdict, count(*) AS n_matched, count(CASE WHEN gain > 0 THEN 1 END) AS n_hits, avg(gain) AS mean_gain
+    FROM gains GROUP BY ALL
+)
+SELECT run, season, segment, verdict, n_calls, coalesce(n_matched, 0) AS n_matched, coalesce(n_hits, 0) AS n_hits,
+       n_hits / n_matched AS hit_rate, mean_gain
+FROM called LEFT JOIN graded USING (run, segment, verdict)
+"""
+
 TOP_N_LISTS_SQL = LINES_CTE_SQL + """
 SELECT run, segment, kind, rank, player_name, fantasy_pts
 FROM scanned JOIN cut USING (segment) WHERE kind IN ('model', 'projected') AND rank <= cutoff

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankcast.constants import AS_OF, CUTOFFS, FIRST_SEASON, LAST_SEASON, SEGMENTS, STATS, YARDAGE_STATS
+from rankcast.constants import AS_OF, ATTRIBUTES, CUTOFFS, FIRST_SEASON, LAST_SEASON, SEGMENTS, STATS, YARDAGE_STATS
 from rankcast.functions.scoring import fantasy_points
 from rankcast.operators import cleaning, evaluate, history, ranking
 from rankcast.session import work_path
@@ -242,6 +242,12 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.select("player_id", "season", *history.lag_columns())
 
 
+def attribute_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft year, age, experience and rates of the previous three played seasons on each regular-season row."""
+    lagged = regular_panel(spark, data_dir, ATTRIBUTES).select("player_id", "season", *history.lag_columns(ATTRIBUTES))
+    return lagged.select("player_id", "season", *[f"lag{k}_{c}" for c in ATTRIBUTES for k in (1, 2, 3)])
+
+
 def career_max_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career-best passing, rushing and receiving yards so far, with and without this season."""
     reg = regular_panel(spark, data_dir, YARDAGE_STATS)

@@ -6,7 +6,7 @@ after the landed tables.
 
 from __future__ import annotations
 
-from rankcast.constants import STATS
+from rankcast.constants import ATTRIBUTES, STATS
 
 # DOUBLE columns of the stat panel, whose NaN values become null.
 PANEL_DOUBLES = (
@@ -154,6 +154,10 @@ LAG_FEATURES_SQL = WITH_PANEL + "SELECT player_id, season, " + ", ".join(
     f"lag({c}, {k}) OVER (PARTITION BY player_id ORDER BY season) AS lag{k}_{c}" for k in (1, 2, 3) for c in STATS
 ) + " FROM reg"
 
+ATTRIBUTE_LAG_FEATURES_SQL = WITH_PANEL + "SELECT player_id, season, " + ", ".join(
+    f"lag({c}, {k}) OVER (PARTITION BY player_id ORDER BY season) AS lag{k}_{c}" for c in ATTRIBUTES for k in (1, 2, 3)
+) + " FROM reg"
+
 CAREER_MAX_TO_DATE_SQL = WITH_PANEL + "SELECT player_id, season, " + ", ".join(
     f"CASE WHEN {c} IS NULL THEN NULL ELSE max({c}) OVER (PARTITION BY player_id ORDER BY season "
     f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS max_{c}, "

@@ -3,7 +3,7 @@ feed health."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankcast.constants import CUTOFFS, SEGMENTS
@@ -96,6 +96,20 @@ def final_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return ranked
 
 
+def league_draft_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One draft board per league and season across positions, by how far a projection exceeds that of the
+    last player worth drafting at the position (or the lowest projection where the list is shorter)."""
+    group = Window.partitionBy(*RANK_GROUP)
+    limit = F.create_map(*[F.lit(x) for item in CUTOFFS.items() for x in item])[F.col("segment")]
+    last = F.max(F.when(F.col("rank") == limit, F.col("fantasy_pts"))).over(group)
+    ranked = rank_projected(spark, data_dir).withColumn("value", F.col("fantasy_pts") - F.coalesce(last, F.min("fantasy_pts").over(group)))
+    board = Window.partitionBy("league_id", "season").orderBy(F.col("value").desc_nulls_last(), "segment", "rank")
+    return ranked.select(
+        "league_id", "season", F.row_number().over(board).cast("long").alias("board_rank"), "segment", F.col("rank").alias("position_rank"),
+        "provider_player_id", "player_name", "fantasy_pts", "value",
+    )
+
+
 def projection_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each player's season projection moved within a league and season: first and
     last projection (by fetch time, then record id) and their difference."""

@@ -70,6 +70,17 @@ STREAM_FINAL_RANKING_SQL = FINAL_RANKING_SQL
 
 STREAM_PROJECTED_RANKING_SQL = RECORDS_CTE_SQL + "SELECT * FROM live_projected"
 
+LEAGUE_DRAFT_BOARD_SQL = RECORDS_CTE_SQL + """
+, baselines AS (
+    SELECT league_id, season, segment, coalesce(max(CASE WHEN rank = cutoff THEN fantasy_pts END), min(fantasy_pts)) AS baseline
+    FROM projected JOIN cut USING (segment) GROUP BY ALL
+)
+SELECT league_id, season,
+       row_number() OVER (PARTITION BY league_id, season ORDER BY fantasy_pts - baseline DESC NULLS LAST, segment, rank) AS board_rank,
+       segment, rank AS position_rank, provider_player_id, player_name, fantasy_pts, fantasy_pts - baseline AS value
+FROM projected JOIN baselines USING (league_id, season, segment)
+"""
+
 PROJECTION_MOVEMENT_SQL = RECORDS_CTE_SQL + """
 , moves AS (
     SELECT league_id, season, provider_player_id, count(*) AS n_fetches,

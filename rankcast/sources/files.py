@@ -6,7 +6,7 @@ from __future__ import annotations
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +51,25 @@ def ranked_files(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [_numbered(csv_scan(spark, files)) for files in headers])
 
 
+def ranked_contents(contents: DataFrame, columns: dict[str, str], most: int = 64) -> DataFrame:
+    """Data lines of ranking files held as text: ``file_path``, ``line_no`` from 1, and ``columns`` as strings.
+
+    ``contents`` has ``file_path`` and ``content``. ``columns`` maps each result column to its name in the
+    files' headers; every file is read by its own header, of up to ``most`` columns. Lines end in LF or CRLF,
+    the last one with or without it. Empty cells and columns that a file lacks are null.
+    """
+    fields = [f"c{i}" for i in range(most)]
+
+    def cells(line: Column) -> Column:
+        row = F.from_csv(line, ", ".join(f"{f} string" for f in fields), {"escape": '"'})
+        return F.array(*[row[f] for f in fields])
+
+    lines = F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n", -1)
+    rows = contents.select("file_path", lines.alias("lines")).select("file_path", F.col("lines")[0].alias("header"), F.posexplode("lines").alias("line_no", "line"))
+    rows = rows.filter("line_no > 0").select("file_path", "line_no", F.transform(cells(F.col("header")), lambda h: F.coalesce(h, F.lit(""))).alias("header"), cells(F.col("line")).alias("cells"))
+    return rows.select("file_path", "line_no", *[F.try_element_at("cells", F.nullif(F.array_position("header", F.lit(name)), F.lit(0)).cast("int")).alias(c) for c, name in columns.items()])
+
+
 def _numbered(df: DataFrame) -> DataFrame:
     tagged = df.select(
         "*",

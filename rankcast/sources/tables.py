@@ -44,6 +44,8 @@ RANKED_LISTS = _schema(
     ("fumble", _D),
 )
 
+RANKING_FILES = _schema(("file_path", _S), ("content", _S))
+
 NAME_ALIASES = _schema(("alias", _S), ("canonical", _S), ("segment", _S), ("added_at", _TS))
 
 LEAGUES = _schema(
@@ -56,6 +58,7 @@ SCHEMAS = {
     "free_agent_snapshots": FREE_AGENT_SNAPSHOTS,
     "player_xref": PLAYER_XREF,
     "ranked_lists": RANKED_LISTS,
+    "ranking_files": RANKING_FILES,
     "name_aliases": NAME_ALIASES,
     "leagues": LEAGUES,
 }
@@ -86,6 +89,10 @@ def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ranked_lists")
 
 
+def ranking_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ranking_files")
+
+
 def name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "name_aliases")
 

@@ -2,13 +2,15 @@
 
 import csv
 import glob
+import io
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from rankcast.plans.lists import alias_chain_resolution, scan_lines
-from rankcast.sources import sinks
+from rankcast.plans.lists import alias_chain_resolution, ranked_file_scan, scan_lines
+from rankcast.sources import sinks, tables
+from rankcast.sources.files import ranked_contents
 from rankcast.sources.tables import NAME_ALIASES, RANKED_LISTS
 
 
@@ -97,3 +99,31 @@ def test_ranked_files_match_columns_of_different_headers_by_name(spark, tmp_path
     (tmp_path / "wr.csv").write_text(",player_name,receiving_yards\n1,Cy,900\n")
     got = {(r.player_name, r.line_no, r.passing_yards, r.receiving_yards) for r in ranked_files(spark, str(tmp_path)).collect()}
     assert got == {("Ann", 1, 4000, None), ("Bo", 2, 3000, None), ("Cy", 1, None, 900)}
+
+
+def test_ranking_texts_are_read_by_their_own_headers(spark):
+    # Made-up files: other column orders, CRLF, quoted names, empty cells and no final line end.
+    texts = [
+        ("a.csv", ',player_name,fantasy_pts,fumble\r\n7,"Lee, ""Bo"" ",5e-05,\r\n3,Al,,1\r\n'),
+        ("b.csv", "fumble,fantasy_pts,player_name,\n2,-1.5, Cy,0"),
+        ("c.csv", ",player_name\n"),
+        ("d.csv", None),
+    ]
+    df = spark.createDataFrame(texts, "file_path string, content string")
+    got = ranked_contents(df, {"lead": "", "player_name": "player_name", "fantasy_pts": "fantasy_pts", "fumble": "fumble"})
+    assert sorted(map(tuple, got.collect())) == [
+        ("a.csv", 1, "7", 'Lee, "Bo" ', "5e-05", None),
+        ("a.csv", 2, "3", "Al", None, "1"),
+        ("b.csv", 1, "0", " Cy", "-1.5", "2"),
+    ]
+
+
+def test_landed_ranking_texts_match_a_csv_reader(spark, sf0001):
+    table = tables.ranking_files(spark, sf0001).toPandas()
+    want = sorted(
+        (path, n, row["player_name"] or None, float(row["fantasy_pts"]) if row["fantasy_pts"] else None)
+        for path, text in zip(table.file_path, table.content)
+        for n, row in enumerate(csv.DictReader(io.StringIO(text, newline="")), 1)
+    )
+    got = ranked_file_scan(spark, sf0001).select("file_path", "line_no", "player_name", "fantasy_pts").collect()
+    assert sorted(map(tuple, got)) == want
