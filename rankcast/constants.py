@@ -89,7 +89,7 @@ GBT_PARAMS = {
     "stepSize": 0.05,
     "subsamplingRate": 0.7,
     "featureSubsetStrategy": "0.7",
-    "maxBins": 256,
+    "maxBins": 64,
     "seed": 42,
 }
 HOLDOUT_FRACTION = 0.2

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 #: Version of saved models and backtest results.
-FORMAT = 2
+FORMAT = 3
 
 
 def build_session(master: str | None = None, app: str = "rankcast", shuffle_partitions: int | None = None) -> SparkSession:

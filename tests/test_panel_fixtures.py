@@ -2,11 +2,9 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from rankcast.functions.scoring import fantasy_points
 from rankcast.operators import cleaning, history
-from rankcast.operators.forecast import history_features, roll_inputs
+from rankcast.operators.forecast import next_inputs
 from rankcast.sources.tables import PLAYER_SEASONS
 
 BASE = dict.fromkeys(PLAYER_SEASONS.names)
@@ -92,8 +90,7 @@ def test_roll_forward_and_features(spark):
     assert (rolled["1"].lag1_receiving_yards, rolled["1"].lag2_receiving_yards, rolled["1"].lag3_receiving_yards) == (200.0, None, 300.0)
     assert rolled["1"].max_receiving_yards == 300.0
     assert rolled["2"].tenure is None and rolled["2"].lag1_receiving_yards == 50.0
-    feats = history_features(reg, 2024).withColumn("segment", F.col("position"))
-    nxt = {r.player_id: r for r in roll_inputs(feats, 2024).collect()}
+    nxt = {r.player_id: r for r in next_inputs(reg, 2024).collect()}
     assert nxt["1"].tenure == 15 and nxt["1"].max_receiving_yards == 300.0
     assert (nxt["1"].lag1_receiving_yards, nxt["1"].lag2_receiving_yards, nxt["1"].lag3_receiving_yards) == (200.0, 0.0, 300.0)
     assert nxt["2"].lag1_receiving_yards == 50.0
