@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from rankcast.llm.words import text_blocks
 
-#: Bytes of text up to which a band reaches, least and greatest ratio of raw to compressed bytes.
-BANDS = ((200, 0.5, 2.4), (1_000, 0.9, 3.2), (4_000, 1.35, 4.2), (16_000, 1.5, 4.8), (float("inf"), 1.6, 5.5))
+#: Bytes of text up to which a band reaches, least and greatest ratio of raw to compressed bytes. Each least ratio lies between those of
+#: random base64 words and of prose. Under 200 bytes the two overlap, so only the greatest ratio and the word rules act there.
+BANDS = ((200, 0.0, 2.4), (300, 1.16, 3.2), (400, 1.27, 3.2), (500, 1.32, 3.2), (700, 1.36, 3.2), (1_000, 1.44, 3.2), (4_000, 1.35, 4.2), (16_000, 1.5, 4.8), (float("inf"), 1.6, 5.5))
 CHUNK = 4_096
 #: A text is rejected when more than this part of its chunks is outside their limits.
 BAD_CHUNKS = 0.3

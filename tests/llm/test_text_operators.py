@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -132,6 +133,21 @@ def test_compression_rules(spark):
     assert compression.word_statistics(b"a b c d e x a b c d e\n\nq\nq") == (13, 13, 0, 1, 10)
 
 
+@pytest.mark.parametrize("size", [220, 290, 350, 450, 600, 900])
+def test_short_random_text_is_rejected_and_short_prose_kept(size):
+    draw = random.Random(size)  # the random words are made up and stand for no key
+    noise = " ".join("".join(draw.choices(string.ascii_letters + string.digits + "+/", k=draw.randrange(4, 12))) for _ in range(200))
+    prose = (
+        "The river rises in the hills above the town and runs south through orchards and meadows before it meets the sea. In spring the water is high, and "
+        "the people who live along the banks move their boats to the upper landing. Most of the houses there were built by fishermen, whose families still own "
+        "them. A narrow road leads from the market to the old bridge, where the toll was once taken from every cart that came with grain or wool. The keeper "
+        "wrote each payment in a book, and these books are the best record that we have of what was traded in the valley. They show that wool brought more "
+        "than grain in nearly every year, and that the trade stopped when the railway came. After that the bridge was used by walkers only, until the council "
+        "repaired its arches and opened it again for small cars. Today it carries the road to the school and to the new part of the town on the other side."
+    )
+    assert [compression._judged([text[:size].encode()], 10, 20)[0][-1] for text in (noise, prose)] == [False, True]
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(4)
     docs = [(i, draw.choice(["a", "a", "a", "b", None]), draw.randrange(50)) for i in range(3000)] + [(1, "a", 5)] * 2
