@@ -1,7 +1,7 @@
 """Find credentials in documents: patterns propose findings and a random forest removes the false ones.
 
-Long runs of key-like characters are findings. Most are harmless: card and phone numbers, addresses,
-checksums, joined words. A random forest decides by the length of a finding, how often it changes between kinds of
+Whatever is assigned to a credential's name is a finding, and so are long runs of key-like characters. Most runs are harmless: card and
+phone numbers, addresses, checksums, joined words. A random forest decides by the length of a finding, how often it changes between kinds of
 characters, how much of it is made of words used around it, the path of its document and the neighbouring words.
 All steps are built-in functions and MLlib.
 
@@ -15,26 +15,54 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.llm.storage import stored
 
-#: Runs of 16 or more key-like characters with a digit among them.
-PATTERN = r"(?<![A-Za-z0-9+/_=.\-])(?=[A-Za-z+/_=.\-]*[0-9])[A-Za-z0-9+/_=.\-]{16,}+"
-#: Names that credentials are assigned to.
-NAMED = r"(?i)(token|secret|passw(or)?d|passphrase|credentials?|api[_-]?key|access[_-]?key|private[_-]?key|auth)[\"']?\s*(:|=>?|:=)\s*[\"']?$"
+_KEY = r"[A-Za-z0-9+/_=.\-]"
+_RUN = rf"(?=[A-Za-z+/_=.\-]*[0-9]){_KEY}{{16,}}+"
+#: A name that credentials are assigned to, with the sign of assignment.
+_NAME = r"""(?i:token|secret(?:[_-]?key)?|passw(?:or)?d|passphrase|credentials?|api[_-]?key|access[_-]?key|private[_-]?key|auth)["'`\]]{0,3}\s*+(?::=|=>|={1,3}|:(?!:))"""
+_SCHEME = r"(?:(?i:bearer|basic)[ \t]++)?+"
+_QUOTED = "|".join(rf"{q}(?:[^{q}\\\r\n]++|\\.)++(?={q})" for q in "\"'`")
+#: A value without quotes ends at white space, at closing marks before it and at the next assignment.
+_BARE = r"""(?!["'`]{2})(?:(?![&;,]\s*+["']?[\w.\-]++["']?\s*+[=:]|</|["'`,;.)\]}>]*+(?:\s|$))\S)++"""
+#: Looks for a sign of assignment behind the word first, which spares most words the search for a name.
+_ASSIGNS = r"""(?==*+[A-Za-z0-9+/_.\-]++["'`\]]{0,3}\s*+[:=])"""
+#: Whatever is assigned to a credential's name, of any length and characters, and runs of 16 or more key-like characters with a digit among them.
+PATTERN = rf"(?<!{_KEY})(?:{_ASSIGNS}{_KEY}*?{_NAME}(?:\s*+(?:{_QUOTED})|[ \t]*+{_SCHEME}{_BARE})|{_RUN})"
+#: The part of a match that is the name before the value.
+LEAD = rf"""^(?:{_KEY}*?{_NAME}(?:\s*+["'`]|[ \t]*+{_SCHEME})|[A-Za-z][A-Za-z_.\-]*+[0-9]{{0,3}}=(?={_RUN}))(?=\S)"""
+#: How a text ends before a value that is assigned to a credential's name.
+NAMED = rf"""{_NAME}\s*+{_SCHEME}["'`]?$"""
+#: Values without quotes that may as well be prose or code: words, calls and variables after a space or colon, and short numbers.
+OPEN_END, PLAIN, SHORT_NUMBER = r"[:\s]$", r"^([\p{L}_.,'>\-]+|[A-Za-z_][\w.]*[(\[].*|\$.*)$", r"^[\d.]{1,5}$"
 #: Places and shapes that no credential has.
 HARMLESS = r"(?i)([@/]|://\S*|sha\d*[:= ]+|md5[:= ]+|commit )$"
-PLACEHOLDER = r"(?i)^[\d.\-+/=]*$|example|sample|placeholder|changeme|your[_-]|x{6}|0{8}|1234567"
+NUMBER = r"^[\d.\-+/=]*$"
+PLACEHOLDER = r"(?i)^\$[{(]|^(none|null|nil|undefined|true|false)$|example|sample|placeholder|changeme|your[_-]|x{6}|0{8}|1234567"
 NUMBERS = ["length", "changes", "digits", "distinct", "coverage", "hex_only", "sample_path"]
 WORDS = ["before_1", "before_2", "after_1", "folder"]
 #: The forest is fitted on so many labelled findings at most, drawn evenly by a hash.
 FIT_ROWS = 50_000
 
 
-def _pieces(text):
-    return F.split(text, PATTERN, -1), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
+def _pieces(text: Column) -> Column:
+    """The text cut at its findings: an array of (around, value), where the text after the last finding has a null value."""
+
+    def piece(around: Column, match: Column) -> Column:
+        lead = F.regexp_extract(match, LEAD, 0)
+        return F.struct(F.concat(around, F.coalesce(lead, F.lit(""))).alias("around"), F.substr(match, F.length(lead) + 1).alias("value"))
+
+    return F.zip_with(F.split(text, PATTERN, -1), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), piece)
+
+
+def _assigned() -> Column:
+    """Whether a finding is assigned to a credential's name and looks like neither a placeholder nor prose or code."""
+    before, value = F.col("before"), F.col("value")
+    doubtful = (before.rlike(OPEN_END) & value.rlike(PLAIN)) | (~before.rlike("[\"'`]$") & value.rlike(SHORT_NUMBER))
+    return before.rlike(NAMED) & ~value.rlike(PLACEHOLDER) & ~doubtful
 
 
 def findings(docs: DataFrame) -> DataFrame:
@@ -42,11 +70,10 @@ def findings(docs: DataFrame) -> DataFrame:
 
     ``nth`` counts findings in the text from 0. Null and empty texts have none. Repeated rows give repeated findings.
     """
-    around, found = _pieces(F.col("text"))
-    own = docs.filter(F.col("text").rlike(PATTERN)).select("doc_id", "path", around.alias("around"), found.alias("found"), "text")
-    own = own.select("doc_id", "path", "around", F.posexplode("found").alias("nth", "value"))
-    before, after = F.element_at("around", F.col("nth") + 1), F.element_at("around", F.col("nth") + 2)
-    own = own.select("doc_id", "path", "nth", "value", F.right(before, F.lit(80)).alias("before"), F.left(after, F.lit(40)).alias("after"))
+    own = docs.filter(F.col("text").rlike(PATTERN)).select("doc_id", "path", _pieces(F.col("text")).alias("pieces"))
+    own = own.select("doc_id", "path", "pieces", F.posexplode_outer("pieces").alias("nth", "piece")).filter("piece.value is not null")
+    after = F.get("pieces", F.col("nth") + 1)["around"]
+    own = own.select("doc_id", "path", "nth", "piece.value", F.right("piece.around", F.lit(80)).alias("before"), F.left(after, F.lit(40)).alias("after"))
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]+", "0"), "[a-z]+", "a"), "[A-Z]+", "A")
     back = F.regexp_extract_all(F.lower("before"), F.lit(r"[\p{L}_]+"), F.lit(0))
     word = lambda words, i: F.coalesce(F.try_element_at(words, F.lit(i)), F.lit(""))
@@ -70,8 +97,8 @@ def with_coverage(found: DataFrame) -> DataFrame:
 
 def presumed_labels(found: DataFrame) -> DataFrame:
     """The findings whose surroundings leave little doubt, with ``label`` 1 (credential) or 0 (harmless)."""
-    harmless = F.col("value").rlike(PLACEHOLDER) | F.col("before").rlike(HARMLESS) | (F.col("coverage") > 0.6)
-    return found.withColumn("label", F.when(harmless, 0.0).when(F.col("before").rlike(NAMED), 1.0)).filter("label is not null")
+    harmless = F.col("value").rlike(NUMBER) | F.col("value").rlike(PLACEHOLDER) | F.col("before").rlike(HARMLESS) | (F.col("coverage") > 0.6)
+    return found.withColumn("label", F.when(_assigned(), 1.0).when(harmless, 0.0)).filter("label is not null")
 
 
 def fit_forest(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> PipelineModel | None:
@@ -90,24 +117,25 @@ def fit_forest(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> PipelineModel |
 def secret_findings(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """Score every finding in ``docs`` (``doc_id``, ``text``, ``path``).
 
-    ``labelled`` holds reviewed findings with the columns of ``with_coverage(findings(...))`` and ``label``; it defaults to ``presumed_labels``.
+    ``labelled`` holds reviewed findings with the columns of ``with_coverage(findings(...))`` and ``label``; it defaults to ``presumed_labels``,
+    and then a finding assigned to a credential's name scores 1 whatever the forest says, as the few kinds that it learned from may be unlike it.
     Returns ``doc_id``, ``nth``, ``value``, ``score`` (0 to 1) and ``secret``. If the labels are all alike, no forest can be fitted, and
     a finding assigned to a credential's name scores 1 and any other 0. Null paths count as empty. Other columns are ignored.
     """
     found = stored(with_coverage(findings(docs)), "secret-findings")
     model = fit_forest(presumed_labels(found) if labelled is None else labelled)
     if model is None:
-        scored = found.withColumn("score", (F.col("before").rlike(NAMED) & ~F.col("value").rlike(PLACEHOLDER)).cast("double"))
+        scored = found.withColumn("score", _assigned().cast("double"))
     else:
-        scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
+        score = vector_to_array("probability")[1]
+        scored = model.transform(found).withColumn("score", F.when(_assigned(), 1.0).otherwise(score) if labelled is None else score)
     return scored.select("doc_id", "nth", "value", "score", (F.col("score") >= threshold).alias("secret"))
 
 
 def redacted(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with the secrets of ``found`` replaced by ``mark``; all columns and rows stay."""
     bad = found.filter("secret").groupBy(F.col("doc_id").alias("__secret_doc")).agg(F.collect_set("nth").alias("__secret_nth"))
-    around, values = _pieces(F.col("text"))
-    joined = F.transform(values, lambda v, i: F.concat(F.get(around, i), F.when(F.array_contains("__secret_nth", i), F.lit(mark)).otherwise(v)))
-    clean = F.concat(F.array_join(joined, ""), F.element_at(around, -1))
+    value = lambda p, i: F.when(F.array_contains("__secret_nth", i), F.lit(mark)).otherwise(F.coalesce(p["value"], F.lit("")))
+    clean = F.array_join(F.transform(_pieces(F.col("text")), lambda p, i: F.concat(p["around"], value(p, i))), "")
     both = docs.join(bad, F.col("doc_id") == F.col("__secret_doc"), "left")
     return both.withColumn("text", F.when(F.col("__secret_nth").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)

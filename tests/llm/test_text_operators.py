@@ -195,6 +195,28 @@ def test_secrets_are_told_from_numbers_and_redacted(spark):
     assert clean[1] == 'set token = "[secret]" here' and re.fullmatch(r"card \d+ paid", clean[2]) and clean[902] == ""
 
 
+@pytest.mark.parametrize("others", [0, 60])
+def test_whatever_is_assigned_to_a_credential_name_is_redacted(spark, others):
+    """Short values, symbols, words and names without spaces, with and without a forest. All credentials are made up and open nothing."""
+    texts = {
+        'password = "Tr0ub4dor&3" # x': 'password = "[secret]" # x',
+        'secret = "correcthorsebatterystaple"': 'secret = "[secret]"',
+        'db_password = "k9#Lm2$Qx7!Vb4@Zt"': 'db_password = "[secret]"',
+        "API_KEY=3f9a0c77d1e24b5896aa0b1c2d3e4f50 end": "API_KEY=[secret] end",
+        "db_password=k9#Lm2$Qx7!Vb4@Zt, next": "db_password=[secret], next",
+        '{"user": "bo", "password": "two words 1", "n": 1}': '{"user": "bo", "password": "[secret]", "n": 1}',
+        "see https://a.example/p?token=ab12&page=2 now": "see https://a.example/p?token=[secret]&page=2 now",
+        "auth: Bearer abc.d3f then": "auth: Bearer [secret] then",
+        "Its author: Ann. password =": "Its author: Ann. password =",
+        'password = ""': 'password = ""',
+    }
+    draw = random.Random(8)
+    rows = [*texts, *(f'token = "{draw.randbytes(20).hex()}"' if i % 2 else f"card {draw.randrange(10**15, 10**16)} paid" for i in range(others))]
+    docs = spark.createDataFrame([(i, t, "f.txt") for i, t in enumerate(rows)], "doc_id long, text string, path string")
+    clean = {r.doc_id: r.text for r in secrets.redacted(docs, secrets.secret_findings(docs)).collect()}
+    assert [clean[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_archive_audit_finds_each_damaged_record(spark):
     rows = [("a", 70_000 * i, bytes([i]) * 9) for i in range(50)] + [("b", 0, b""), ("b", 5, None), (None, 1, b"x")]
     tree = lambda r: warc_fixity.merkle_nodes(spark.createDataFrame(r, "file string, offset long, record binary"))
