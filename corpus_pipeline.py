@@ -7,16 +7,26 @@ sends the work back further than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm import compression, contamination, mixing, near_duplicates, secrets
 from rankcast.llm.storage import stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("__dropped")), F.col("doc_id") == F.col("__dropped"), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, a key that no two rows share and that every reading of them repeats.
+
+    It is the ``doc_id`` where each row has one of its own. Otherwise the rows are numbered in a stored copy."""
+    whole = docs.schema["doc_id"].dataType.typeName() in ("byte", "short", "integer", "long")
+    if whole and docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("__row", F.col("doc_id").cast("long"))
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _by_row(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of ``rows`` with the row's key as ``doc_id``, so that what is found holds for one row."""
+    return rows.select(F.col("__row").alias("doc_id"), *columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,30 +35,35 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id. Of rows that share an id, one stays."""
-    groups = stored(near_duplicates.near_duplicate_groups(docs), "duplicate-groups")
-    kept = _without(docs, groups.filter("component_id <> doc_id"))
-    repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.filter("doc_id is null"))
+    """Keep one document of each near-duplicate group, the one with the smallest id; one without an id only if all are. Different texts stay, even if they share an id."""
+    rows = _keyed(docs)
+    groups = near_duplicates.near_duplicate_groups(_by_row(rows, "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first.alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents of which a twentieth or more is benchmark text."""
-    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(docs, contamination.contamination(docs, items).filter("contaminated"))
+    rows, items = _keyed(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = contamination.contamination(_by_row(rows, "text"), items).filter("contaminated")
+    return rows.join(found.select(F.col("doc_id").alias("__row")), "__row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark. No document is removed."""
-    found = secrets.secret_findings(docs.select("doc_id", "text", F.col("source").alias("path")))
-    return secrets.redacted(docs, found).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    rows = _keyed(docs)
+    found = secrets.secret_findings(_by_row(rows, "text", F.col("source").alias("path")))
+    clean = secrets.redacted(rows.withColumnsRenamed({"doc_id": "__id", "__row": "doc_id"}), found).drop("doc_id").withColumnRenamed("__id", "doc_id")
+    return clean.select(*docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix: each document as often as its source's target asks for, numbered by ``copy``."""
-    mix = mixing.mixed_copies(docs.select("doc_id", "source", mixing.n_words().alias("size")))
-    taken = mix.filter("copies > 0").select(F.col("doc_id").alias("__taken"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(taken, F.col("doc_id") == F.col("__taken")).drop("__taken")
+    rows = _keyed(docs)
+    mix = mixing.mixed_copies(_by_row(rows, "source", mixing.n_words().alias("size")))
+    taken = mix.filter("copies > 0").select(F.col("doc_id").alias("__row"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return rows.join(taken, "__row").select(*docs.columns, "copy")
 
 
 STAGES = [
