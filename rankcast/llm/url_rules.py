@@ -57,13 +57,20 @@ def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def alias_edges(pages: DataFrame) -> DataFrame:
-    """Edges (a, b) from each page to the canonical address and the redirect target in its html, as redirect forms."""
+    """Edges (from_url, to_url) from each page to the canonical address and the redirect target in its html."""
     links = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
     to = pages.select("url", F.explode(links).alias("to")).filter("to <> ''")
     full = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).when(
         F.col("to").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), "to")
     ).otherwise(F.col("to"))
-    return to.select(redirect_form(F.col("url")).alias("a"), redirect_form(full).alias("b"))
+    return to.select(F.col("url").alias("from_url"), full.alias("to_url"))
+
+
+def _placed(urls: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``urls`` (``url``) with the host, path and alias group of each url."""
+    url = F.col("url")
+    own = urls.select(*columns, url_host(url).alias("host"), url_path(url).alias("path"), redirect_form(url).alias("node"))
+    return own.join(groups, "node", "left").withColumn("alias_group", F.coalesce("component", "node")).drop("node", "component")
 
 
 def judged_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -71,17 +78,19 @@ def judged_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     ``redirects`` may add edges seen by a crawler, as ``from_url`` and ``to_url``. Returns ``page_id``, ``host``, ``path``, ``rule`` (null if
     none fits), ``verdict`` and ``alias_group``. Urls that neither a rule nor an alias decides are allowed, and so are null urls
-    and texts that are not urls, which have no aliases. Null html has no edges. Repeated rows are all returned.
+    and texts that are not urls, which have no aliases. Null html has no edges. Repeated rows are all returned. Rules also count for
+    addresses that are only the end of an edge and no row of ``pages``.
     """
     edges = alias_edges(pages)
     if redirects is not None:
-        edges = edges.union(redirects.select(redirect_form(F.col("from_url")), redirect_form(F.col("to_url"))))
-    groups = components(edges)
-    url = F.col("url")
-    own = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), redirect_form(url).alias("node"))
-    own = own.join(groups, "node", "left").withColumn("alias_group", F.coalesce("component", "node")).drop("node", "component")
+        edges = edges.union(redirects.select("from_url", "to_url"))
+    edges = stored(edges, "alias-edges")
+    groups = components(edges.select(redirect_form(F.col("from_url")).alias("a"), redirect_form(F.col("to_url")).alias("b")))
+    own = _placed(pages, groups, "page_id")
     own = stored(own.join(fitting_rules(own, rules), ["host", "path"], "left"), "judged-urls")
-    decided = own.groupBy("alias_group").agg(F.bool_or(F.col("action") == "allow").alias("allowed"), F.bool_or(F.col("action") == "block").alias("blocked"))
+    ends = _placed(edges.select(F.explode(F.array("from_url", "to_url")).alias("url")).distinct(), groups)
+    ends = ends.join(fitting_rules(ends, rules), ["host", "path"])
+    decided = own.select("alias_group", "action").union(ends.select("alias_group", "action")).groupBy("alias_group").agg(F.bool_or(F.col("action") == "allow").alias("allowed"), F.bool_or(F.col("action") == "block").alias("blocked"))
     blocked = decided.filter("blocked and not allowed").select("alias_group", F.lit("block").alias("passed_on"))
     verdict = F.coalesce("action", "passed_on", F.lit("allow"))
     return own.join(blocked, "alias_group", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "alias_group")

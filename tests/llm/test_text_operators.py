@@ -184,6 +184,15 @@ def test_url_rules_and_aliases(spark):
     assert got == {1: ("a.blocked.example/x/", "allow"), 2: (None, "block"), 3: (None, "block"), 4: (None, "allow"), 5: (None, "allow"), 6: ("blocked.example/x", "block")}
 
 
+def test_url_rules_reach_pages_through_addresses_that_are_no_pages(spark):
+    link = lambda to: f'<link rel="canonical" href="https://{to}">'
+    pages = [(1, "http://one.example/p", link("blocked.example/x")), (2, "http://two.example/p", link("blocked.example/y")), (3, "http://three.example/p", None), (4, "http://four.example/p", "")]
+    rules = spark.createDataFrame([("blocked.example/", "block"), ("good.example/", "allow")], "rule string, action string")
+    seen = spark.createDataFrame([("http://two.example/p", "http://good.example/"), ("http://blocked.example/z", "http://three.example/p/")], "from_url string, to_url string")
+    got = {r.page_id: r.verdict for r in url_rules.judged_urls(spark.createDataFrame(pages, "page_id int, url string, html string"), rules, seen).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
 def test_secrets_are_told_from_numbers_and_redacted(spark):
     draw = random.Random(6)  # the keys are random and open nothing
     key = lambda: "".join(draw.choice("0123456789abcdef") for _ in range(40))
