@@ -153,11 +153,12 @@ def _scored(words: DataFrame, lattice: Lattice, tokens: int, distinct: int) -> D
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-            new = np.exp(lattice.words(words).clip(-690))
-            new[[w == END for w in words]] = 0.5 / (DISCOUNT * distinct + 1)
-            p = (np.maximum(n - DISCOUNT, 0) + (DISCOUNT * distinct + 1) * new) / (tokens + 1)
+            held_back = np.log(DISCOUNT * distinct + 1) + lattice.words(words)  # stays a logarithm, as long words are less likely than floats can say
+            held_back[[w == END for w in words]] = np.log(0.5)
+            counted = np.log(np.maximum(n - DISCOUNT, 0), out=np.full(len(n), -np.inf), where=n > DISCOUNT)
+            p = np.logaddexp(counted, held_back) - np.log(tokens + 1)
             base = np.log10((n + 0.1) / (tokens + 0.1 * (distinct + 1)))
-            yield pa.record_batch([batch.column("word"), batch.column("n"), pa.array(base), pa.array(np.log10(p))], ["word", "n", "base", "score"])
+            yield pa.record_batch([batch.column("word"), batch.column("n"), pa.array(base), pa.array(p / np.log(10))], ["word", "n", "base", "score"])
 
     return words.mapInArrow(score, "word binary, n long, base double, score double")
 

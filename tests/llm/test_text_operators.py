@@ -248,3 +248,11 @@ def test_text_probabilities_count_tokens(spark):
     got = {r.doc_id: r for r in lattice_lm.text_probabilities(docs).collect()}
     assert [(got[i].n_tokens, got[i].n_known, got[i].train_tokens) for i in (1, 2, 3)] == [(4, 4, 5), (3, 2, 5), (1, 1, 5)]
     assert got[1].base_score == pytest.approx(np.log10([2.1, 1.1, 2.1, 2.1]).sum() - 4 * np.log10(5.4)) and all(r.score < 0 for r in got.values())
+
+
+def test_each_letter_of_a_long_unseen_word_costs(spark):
+    draw = random.Random(9)
+    word = "".join(draw.choices(string.ascii_letters + string.digits, k=4000))  # made up
+    docs = [(0, "a few known words", False), *((n, word[:n], True) for n in (500, 1000, 4000))]
+    got = {r.doc_id: r.score for r in lattice_lm.text_probabilities(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[1000] < 1.8 * got[500] and got[4000] < 3.6 * got[1000]
