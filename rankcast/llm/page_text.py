@@ -245,6 +245,13 @@ def fit_labeller(pages: list[str], seed: int = 9) -> BlockLabeller | None:
     return BlockLabeller().fit(rows, labels) if rows else None
 
 
+def _drawn(pages: DataFrame, n: int) -> list[str]:
+    """``n`` distinct pages at most, those with the smallest hashes. Only hashes of the others are compared."""
+    hashed = pages.filter("html is not null").select("html", F.xxhash64("html").alias("hash"))
+    least = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(n).collect()]
+    return [r.html for r in hashed.filter(F.col("hash").isin(least)).distinct().orderBy("hash", "html").limit(n).collect()]
+
+
 def main_text(pages: DataFrame, fit_pages: int = FIT_PAGES) -> DataFrame:
     """The article of every page of ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -252,8 +259,8 @@ def main_text(pages: DataFrame, fit_pages: int = FIT_PAGES) -> DataFrame:
     space. Null and empty pages, and those without an article, have an empty text. Repeated rows are all returned. If no page
     marks its article, blocks outside of elements known to surround articles are taken. The network is fitted on ``fit_pages`` distinct pages at most.
     """
-    drawn = pages.filter("html is not null").select("html").orderBy(F.xxhash64("html"), "html").limit(fit_pages).collect()
-    shared = pages.sparkSession.sparkContext.broadcast(fit_labeller([r.html for r in drawn]))
+    drawn = _drawn(pages, fit_pages)
+    shared = pages.sparkSession.sparkContext.broadcast(fit_labeller(drawn))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value

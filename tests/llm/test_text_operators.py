@@ -256,3 +256,9 @@ def test_each_letter_of_a_long_unseen_word_costs(spark):
     docs = [(0, "a few known words", False), *((n, word[:n], True) for n in (500, 1000, 4000))]
     got = {r.doc_id: r.score for r in lattice_lm.text_probabilities(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean")).collect()}
     assert got[1000] < 1.8 * got[500] and got[4000] < 3.6 * got[1000]
+
+
+def test_copies_of_a_page_do_not_fill_the_sample(spark):
+    pages = spark.createDataFrame([(f"<p>copied {i % 3}",) for i in range(300)] + [(f"<p>{i}",) for i in range(20)] + [(None,)], "html string")
+    assert sorted(page_text._drawn(pages, 50)) == sorted({f"<p>copied {i}" for i in range(3)} | {f"<p>{i}" for i in range(20)})
+    assert len(set(page_text._drawn(pages, 10))) == 10
