@@ -262,3 +262,9 @@ def test_copies_of_a_page_do_not_fill_the_sample(spark):
     pages = spark.createDataFrame([(f"<p>copied {i % 3}",) for i in range(300)] + [(f"<p>{i}",) for i in range(20)] + [(None,)], "html string")
     assert sorted(page_text._drawn(pages, 50)) == sorted({f"<p>copied {i}" for i in range(3)} | {f"<p>{i}" for i in range(20)})
     assert len(set(page_text._drawn(pages, 10))) == 10
+
+
+def test_formulas_stay_in_their_paragraph():
+    row = "<mtr><mtd><mn>1</mn></mtd><mtd><mn>0</mn></mtd></mtr>"
+    html = f"<p>Here <math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math> holds, and <math><mtable>{row}{row}</mtable></math> too.</p>"
+    assert [text for _, text, _ in page_text.page_blocks(html)] == ["Here E=mc2 holds, and 1 0 1 0 too."]
