@@ -70,7 +70,7 @@ class _Blocks(HTMLParser):
             self.silent += 1
         if tag not in EMPTY:
             names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in re.split(r"[\s_]+", v.lower()) if n]
-            self.stack.append((tag, (tag, *names[:8])))
+            self.stack.append((tag, (tag, *names)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in EMPTY or tag in INLINE:
@@ -148,9 +148,8 @@ def _described(blocks: list) -> tuple[np.ndarray, np.ndarray]:
         for depth, name in enumerate(reversed(names)):
             for part in {name, *name.split("-")}:
                 x[i, crc32(part.encode()) % PATHS] += 0.9**depth
-        words = text.lower().split()[:64]  # the text itself stays whole
-        for word in words:
-            x[i, PATHS + crc32(word.encode()) % WORDS] += 1 / len(words)
+        words = [crc32(word) % WORDS for word in text.lower().encode().split()]
+        x[i, PATHS : PATHS + WORDS] = np.bincount(words, minlength=WORDS) / len(words)
         x[i, -NUMBERS:] = np.log1p(len(text)) / 5, linked, text[-1] in ".!?\"'", "©" in text
     return x
 

@@ -268,3 +268,11 @@ def test_formulas_stay_in_their_paragraph():
     row = "<mtr><mtd><mn>1</mn></mtd><mtd><mn>0</mn></mtd></mtr>"
     html = f"<p>Here <math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math> holds, and <math><mtable>{row}{row}</mtable></math> too.</p>"
     assert [text for _, text, _ in page_text.page_blocks(html)] == ["Here E=mc2 holds, and 1 0 1 0 too."]
+
+
+def test_blocks_are_described_by_all_their_words_and_names():
+    long = " ".join(_words(100, 1))
+    x = page_text._described([(("p",), long, 0.0), (("p",), long[: long.rindex(" ")] + " changed", 0.0)])
+    assert (x[0] != x[1]).any()
+    names = " ".join(f"n{i}" for i in range(20))
+    assert page_text.page_blocks(f'<div class="{names} article">x</div>')[0][0][-1] == "article"
