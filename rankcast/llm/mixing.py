@@ -55,7 +55,7 @@ def mixed_copies(docs: DataFrame, weights: DataFrame | None = None, most: float
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words, not null); ``weights`` has ``source`` and ``weight`` (above 0) and defaults
     to ``cycled_weights``. Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``, one row for
-    each row of ``docs``. A null source is a source of its own. A source that ``weights`` lacks is left out (target 0). Reruns over the same
+    each row of ``docs``. A null source is a source of its own. A source that ``weights`` lacks is left out (target 0), and so is one without words. Reruns over the same
     rows agree. Repeated rows are sampled each on its own.
     """
     docs = docs.select("doc_id", "source", "size")
@@ -68,7 +68,7 @@ def mixed_copies(docs: DataFrame, weights: DataFrame | None = None, most: float
     sizes = sums.groupBy("source").agg(F.sum("part_size").alias("source_size"))
     given = cycled_weights(sizes) if weights is None else weights
     known = sizes.join(given.select(F.col("source").alias("named"), "weight"), F.col("source").eqNullSafe(F.col("named"))).drop("named")
-    rate = F.coalesce(F.floor(F.col("target") / F.col("source_size") * UNIT + 0.5), F.lit(0)).cast("long")
+    rate = F.coalesce(F.floor(F.try_divide("target", "source_size") * UNIT + 0.5), F.lit(0)).cast("long")
     targets = source_targets(known, most).withColumn("rate", F.least(rate, F.lit(int(most * UNIT))))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.withColumn("earlier", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).drop("rows", "part_size").alias("o")

@@ -68,12 +68,12 @@ def _assigned() -> Column:
 def findings(docs: DataFrame) -> DataFrame:
     """Every finding in ``docs`` (``doc_id``, ``text``, ``path``) with its features.
 
-    ``nth`` counts findings in the text from 0. Null and empty texts have none. Repeated rows give repeated findings.
+    ``before`` and ``after`` hold the text around a finding, with runs of white space before it as one space. ``nth`` counts findings in the text from 0. Null and empty texts have none. Repeated rows give repeated findings.
     """
     own = docs.filter(F.col("text").rlike(PATTERN)).select("doc_id", "path", _pieces(F.col("text")).alias("pieces"))
     own = own.select("doc_id", "path", "pieces", F.posexplode_outer("pieces").alias("nth", "piece")).filter("piece.value is not null")
     after = F.get("pieces", F.col("nth") + 1)["around"]
-    own = own.select("doc_id", "path", "nth", "piece.value", F.right("piece.around", F.lit(80)).alias("before"), F.left(after, F.lit(40)).alias("after"))
+    own = own.select("doc_id", "path", "nth", "piece.value", F.right(F.regexp_replace("piece.around", r"\s{2,}", " "), F.lit(80)).alias("before"), F.left(after, F.lit(40)).alias("after"))
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]+", "0"), "[a-z]+", "a"), "[A-Z]+", "A")
     back = F.regexp_extract_all(F.lower("before"), F.lit(r"[\p{L}_]+"), F.lit(0))
     word = lambda words, i: F.coalesce(F.try_element_at(words, F.lit(i)), F.lit(""))

@@ -32,11 +32,11 @@ def url_path(url: Column) -> Column:
 
 
 def redirect_form(url: Column) -> Column:
-    """The address that servers commonly redirect ``url`` to, without its scheme: no ``www.`` or ``m.``, no slash at the end, no tracking parameters or fragment.
+    """The address that servers commonly redirect ``url`` to, without its scheme: no ``www.`` or ``m.`` before a domain of two labels or more, no slash at the end, no tracking parameters or fragment.
 
     Null for a null url and for one without a host.
     """
-    host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
+    host = F.regexp_replace(url_host(url), r"^(www|m)\.(?=[^.]+\.)", "")
     query = F.regexp_replace(F.regexp_extract(url, _PARTS, 3), r"(?<=[?&])(utm_[^=&]*|ref|fbclid|gclid)=[^&]*(&|$)", "")
     form = F.concat(host, F.regexp_replace(url_path(url), "/+$", ""), F.regexp_replace(query, "[?&]$", ""))
     return F.when(host != "", form)
@@ -56,14 +56,25 @@ def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fits.groupBy("host", "path").agg(F.max(rank).alias("best")).select("host", "path", "best.rule", "best.action")
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """The address that ``link`` means on the page at ``url``. An ampersand may be written as a character reference."""
+    link = F.regexp_replace(link, "(?i)&(amp|#0*38|#x0*26);", "&")
+    path, query = F.regexp_extract(link, "^([^?#]*)(.*)$", 1), F.regexp_extract(link, "^([^?#]*)(.*)$", 2)
+    folder = F.regexp_extract(url_path(url), "^(.*/)?", 0)
+    path = F.when(path.startswith("/"), path).when(path == "", url_path(url)).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    # ".." takes back the part before it, "." nothing.
+    up = lambda parts, p: F.when(p == "..", F.slice(parts, F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))).when(p == ".", parts).otherwise(F.concat(parts, F.array(p)))
+    parts = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), up)
+    return F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link)).otherwise(
+        F.concat(F.lit("http://"), url_host(url), F.array_join(parts, "/"), query)
+    )
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
     """Edges (from_url, to_url) from each page to the canonical address and the redirect target in its html."""
     links = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
     to = pages.select("url", F.explode(links).alias("to")).filter("to <> ''")
-    full = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).when(
-        F.col("to").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), "to")
-    ).otherwise(F.col("to"))
-    return to.select(F.col("url").alias("from_url"), full.alias("to_url"))
+    return to.select(F.col("url").alias("from_url"), resolved(F.col("to"), F.col("url")).alias("to_url"))
 
 
 def _placed(urls: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:

@@ -276,3 +276,38 @@ def test_blocks_are_described_by_all_their_words_and_names():
     assert (x[0] != x[1]).any()
     names = " ".join(f"n{i}" for i in range(20))
     assert page_text.page_blocks(f'<div class="{names} article">x</div>')[0][0][-1] == "article"
+
+
+def test_a_source_without_words_gets_no_target(spark):
+    docs = [(i, "full", 10) for i in range(20)] + [(i, "empty", 0) for i in range(20, 23)]
+    out = mixing.mixed_copies(spark.createDataFrame(docs, "doc_id long, source string, size long")).collect()
+    assert {(r.target, r.copies) for r in out if r.source == "empty"} == {(0.0, 0)}
+    assert sum(r.copies for r in out if r.source == "full") == 20
+    only = spark.createDataFrame(docs[20:], "doc_id long, source string, size long")
+    assert {r.copies for r in mixing.mixed_copies(only).collect()} == {0}
+
+
+@pytest.mark.parametrize("gap", [" " * 90, "\n" * 300, "\t \n" * 100])
+def test_a_credential_far_from_its_name_is_found(spark, gap):
+    """The key is made up and opens nothing."""
+    docs = spark.createDataFrame([(1, f'password ={gap}"3f9a0c77d1e24b5896aa0b1c" end', "web")], "doc_id long, text string, path string")
+    assert [(r.value, r.secret) for r in secrets.secret_findings(docs).collect()] == [("3f9a0c77d1e24b5896aa0b1c", True)]
+
+
+def test_links_are_resolved_like_a_browser_does(spark):
+    from urllib.parse import urljoin
+
+    from pyspark.sql import functions as F
+
+    page = "http://Site.org/a/b/page.html?x=1#top"
+    links = ["next.html", "./next.html", "../up.html", "../../../far.html", "/root.html", "//other.org/p", "https://other.org/q?r=1", "?only=query", "deep/../er/./x.html?q=../1"]
+    rows = spark.createDataFrame([(link, page) for link in [*links, "/p?a=1&amp;b=2"]], "link string, url string")
+    got = [r[0] for r in rows.select(url_rules.resolved(F.col("link"), F.col("url"))).collect()]
+    assert [g.lower() for g in got] == [urljoin(page, link).lower() for link in [*links, "/p?a=1&b=2"]]
+
+
+def test_a_short_host_is_not_cut_down_to_its_top_domain(spark):
+    pages = [(1, "http://m.com/x", None), (2, "http://www.com/x", None), (3, "http://www.m.com/x", None), (4, "http://m.org/y", None)]
+    rules = spark.createDataFrame([("m.com/", "block")], "rule string, action string")
+    got = {r.page_id: r.verdict for r in url_rules.judged_urls(spark.createDataFrame(pages, "page_id int, url string, html string"), rules).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "allow"}
