@@ -51,18 +51,18 @@ def ranked_files(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [_numbered(csv_scan(spark, files)) for files in headers])
 
 
-def ranked_contents(contents: DataFrame, columns: dict[str, str], most: int = 64) -> DataFrame:
+def ranked_contents(contents: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Data lines of ranking files held as text: ``file_path``, ``line_no`` from 1, and ``columns`` as strings.
 
     ``contents`` has ``file_path`` and ``content``. ``columns`` maps each result column to its name in the
-    files' headers; every file is read by its own header, of up to ``most`` columns. Lines end in LF or CRLF,
+    files' headers; every file is read by its own header, however many columns it has. Lines end in LF or CRLF,
     the last one with or without it. Empty cells and columns that a file lacks are null.
     """
-    fields = [f"c{i}" for i in range(most)]
 
     def cells(line: Column) -> Column:
-        row = F.from_csv(line, ", ".join(f"{f} string" for f in fields), {"escape": '"'})
-        return F.array(*[row[f] for f in fields])
+        found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r''',("(?:[^"]++|"")*+"|[^,]*+)'''), F.lit(1))
+        plain = lambda c: F.when(c.startswith('"'), F.replace(F.regexp_replace(c, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(c)
+        return F.transform(found, lambda c: F.nullif(plain(c), F.lit("")))
 
     lines = F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n", -1)
     rows = contents.select("file_path", lines.alias("lines")).select("file_path", F.col("lines")[0].alias("header"), F.posexplode("lines").alias("line_no", "line"))

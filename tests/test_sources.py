@@ -127,3 +127,11 @@ def test_landed_ranking_texts_match_a_csv_reader(spark, sf0001):
     )
     got = ranked_file_scan(spark, sf0001).select("file_path", "line_no", "player_name", "fantasy_pts").collect()
     assert sorted(map(tuple, got)) == want
+
+
+def test_files_with_hundreds_of_columns_keep_every_named_one(spark):
+    names = [f"stat{i}" for i in range(200)]
+    text = ",".join(["", *names, "fantasy_pts"]) + "\n" + ",".join(map(str, range(201))) + ',"9.5"\n'
+    df = spark.createDataFrame([("wide.csv", text)], "file_path string, content string")
+    got = ranked_contents(df, {"lead": "", "points": "fantasy_pts", **{n: n for n in names}}).collect()
+    assert [tuple(r) for r in got] == [("wide.csv", 1, "0", "9.5", *map(str, range(1, 201)))]
