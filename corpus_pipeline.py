@@ -59,11 +59,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's target asks for, numbered by ``copy``."""
+    """The training mix: each document as often as its source's target asks for, numbered by ``copy``, which replaces a column of that name."""
     rows = _keyed(docs)
     mix = mixing.mixed_copies(_by_row(rows, "source", mixing.n_words().alias("size")))
     taken = mix.filter("copies > 0").select(F.col("doc_id").alias("__row"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return rows.join(taken, "__row").select(*docs.columns, "copy")
+    return rows.drop("copy").join(taken, "__row").select(*[c for c in docs.columns if c != "copy"], "copy")
 
 
 STAGES = [
