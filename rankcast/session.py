@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Version of saved models and backtest results.
 FORMAT = 3
 
@@ -16,7 +17,8 @@ def build_session(master: str | None = None, app: str = "rankcast", shuffle_part
     """Return a SparkSession configured for the ranking jobs.
 
     AQE stays on so that joins against small, measured sides become broadcasts at run time and
-    skewed shuffle partitions are split. Timestamps are read and written in UTC.
+    skewed shuffle partitions are split. Timestamps are read and written in UTC. Streams keep
+    their state in RocksDB on the executors' disks, so it may outgrow their memory.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -26,6 +28,8 @@ def build_session(master: str | None = None, app: str = "rankcast", shuffle_part
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
@@ -79,6 +83,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(hpath)]
+
+
 def versioned_path(spark: SparkSession, kind: str, data_dir: str, *settings: object, table: str = "player_seasons") -> str:
     """A folder for results learned from ``table`` as it is now, under ``settings``.
 

@@ -3,7 +3,7 @@
 Records are read with Structured Streaming's file source from the folder the feed lands in.
 Every job keeps its progress in a checkpoint under ``spark.checkpoint.dir``; sinks are either
 Spark's exactly-once file sink or ``foreachBatch`` writers whose output for a batch is fully
-determined by the batch, so a batch replayed after a failure rewrites the same files. Jobs run
+determined by the batch, so a batch replayed after a failure gives the same tables. Jobs run
 with ``availableNow`` triggers: they consume everything that has landed and stop, and the next
 run continues from the checkpoint.
 """
@@ -12,15 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rankcast.operators import cleaning
 from rankcast.plans import snapshots as snapshot_jobs
 from rankcast.session import is_directory, path_exists, work_path
 from rankcast.sources import tables
+from rankcast.streaming import versions
 
 RECORDS = tables.FREE_AGENT_SNAPSHOTS
 PLAYER_KEY = snapshot_jobs.PLAYER_KEY
 STATE_PARTITIONS = ["season", "league_id"]
+#: The live rankings and the points that order them.
+RANKED_BY = {"final": "total_points", "projected": "projected_total_points"}
 
 
 def record_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -81,26 +85,6 @@ def ingest_provider_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------- current state
 
 
-def _upsert_partitions(spark: SparkSession, changes: DataFrame, path: str, key: list[str], parts: list[str]) -> DataFrame:
-    """Replace rows of ``key`` in the partitioned table at ``path`` by ``changes``; only the
-    partitions the changes touch are rewritten. Returns the new content of those partitions."""
-    if path_exists(spark, path):
-        touched = changes.select(*parts).distinct()
-        current = spark.read.schema(RECORDS).parquet(path).select(*RECORDS.names).join(touched, parts, "left_semi")
-        merged = current.join(changes.select(*key), key, "left_anti").unionByName(changes)
-    else:
-        merged = changes
-    # Detach from the files about to be replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
-    return merged
-
-
-def _rewrite_rankings(merged: DataFrame, path: str, points: str) -> None:
-    ranked = snapshot_jobs.rank_players(merged, points)
-    ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*STATE_PARTITIONS).parquet(path)
-
-
 def maintain_current_state(spark: SparkSession, data_dir: str) -> str:
     """Keep the current record per (league, season, player) and both live rankings up to date.
 
@@ -108,10 +92,11 @@ def maintain_current_state(spark: SparkSession, data_dir: str) -> str:
     one entry per record id), then keeps the latest record per player key in a streaming
     ``max_by`` aggregation ordered by (fetched_at, record_id) - so a late but newer record
     replaces the older one and a late older record changes nothing. Each micro-batch upserts
-    the changed keys into the state table and re-ranks only the (season, league) partitions it
-    touched. Returns the folder holding ``state``, ``final`` and ``projected``.
+    the changed keys and re-ranks only the (season, league) partitions it touched. The state and
+    both rankings are switched to a batch together, once all of them are written, so a batch that was stopped
+    is replayed without loss. Returns the folder holding ``state``, ``final`` and ``projected``.
     """
-    root = work_path(spark, "snapshot-state", data_dir)
+    root = work_path(spark, "live-state", data_dir)
     raw = record_stream(spark, data_dir)
     bad = None
     for _, cond in cleaning.snapshot_rules():
@@ -125,10 +110,17 @@ def maintain_current_state(spark: SparkSession, data_dir: str) -> str:
     ).select(*PLAYER_KEY, *[F.col(f"_r.{c}").alias(c) for c in payload])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select(*RECORDS.names)
-        merged = _upsert_partitions(spark, changes, f"{root}/state", PLAYER_KEY, STATE_PARTITIONS)
-        _rewrite_rankings(merged, f"{root}/final", "total_points")
-        _rewrite_rankings(merged, f"{root}/projected", "projected_total_points")
+        newest = versions.newest_batch(spark, root)
+        if newest is not None and newest[0] >= batch_id:
+            return  # replayed after its switch
+        changes = batch.select(*RECORDS.names).persist()
+        touched = changes.select(*STATE_PARTITIONS).distinct()
+        current = versions.read_current(spark, root, "state", RECORDS, STATE_PARTITIONS).join(touched, STATE_PARTITIONS, "left_semi")
+        merged = current.join(changes.select(*PLAYER_KEY), PLAYER_KEY, "left_anti").unionByName(changes).persist()
+        rankings = {name: snapshot_jobs.rank_players(merged, points) for name, points in RANKED_BY.items()}
+        versions.publish(spark, root, batch_id, {"state": merged, **rankings}, touched)
+        merged.unpersist()
+        changes.unpersist()
 
     q = (
         latest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{root}/_ck")
@@ -141,7 +133,7 @@ def maintain_current_state(spark: SparkSession, data_dir: str) -> str:
 def stream_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserted current-record table maintained from the stream."""
     root = maintain_current_state(spark, data_dir)
-    return spark.read.schema(RECORDS).parquet(f"{root}/state").select(*RECORDS.names)
+    return versions.read_current(spark, root, "state", RECORDS, STATE_PARTITIONS)
 
 
 RANKING_SCHEMA = "league_id bigint, season int, segment string, rank bigint, provider_player_id bigint, player_name string, fantasy_pts double"
@@ -159,21 +151,19 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return df.select(*[F.col(n) for n in df.schema.names if n in [f.split()[0] for f in schema.split(", ")]])
 
 
-def _ranking_table(spark: SparkSession, path: str) -> DataFrame:
-    cols = [f.split()[0] for f in RANKING_SCHEMA.split(", ")]
-    return _read_or_empty(spark, path, RANKING_SCHEMA).select(*cols)
+def _live_ranking(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    root = maintain_current_state(spark, data_dir)
+    return versions.read_current(spark, root, name, T.StructType.fromDDL(RANKING_SCHEMA), STATE_PARTITIONS)
 
 
 def stream_final_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-league position ranking by points scored so far."""
-    root = maintain_current_state(spark, data_dir)
-    return _ranking_table(spark, f"{root}/final")
+    return _live_ranking(spark, data_dir, "final")
 
 
 def stream_projected_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-league position ranking by the current projection."""
-    root = maintain_current_state(spark, data_dir)
-    return _ranking_table(spark, f"{root}/projected")
+    return _live_ranking(spark, data_dir, "projected")
 
 
 # ---------------------------------------------------------------------------- daily volume

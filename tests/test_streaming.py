@@ -5,12 +5,23 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from rankcast.plans import snapshots
-from rankcast.streaming import feeds
+from rankcast.session import STATE_STORE
+from rankcast.streaming import feeds, versions
 
 from .reference import rows
 
 
+@pytest.fixture(autouse=True)
+def state_on_disk(spark):
+    """Streams keep their state as they do in a session of the library's own."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    yield
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+
+
 def _copy_feed(src_dir):
     # A private landing folder, so new files can be dropped in while the stream runs.
     d = tempfile.mkdtemp(prefix="feed-")
@@ -99,3 +110,28 @@ def test_landing_in_two_parts_in_either_order_gives_the_whole_feed(spark, sf0001
             counted = feeds.stream_daily_fetch_volume(spark, feed, grace_hours=10**6)
         assert rows(got.toPandas()) == landed
         assert rows(counted.toPandas()) == volume
+
+
+@pytest.mark.parametrize("stopped_in", ["switch", "publish"])
+def test_a_batch_stopped_during_its_write_is_made_up_for(spark, sf0001, monkeypatch, stopped_in):
+    """The second of two batches stops after writing its tables (``switch``) or before (``publish``); until the next run readers see the first."""
+    first, second = _split_feed(spark, sf0001)
+    d = tempfile.mkdtemp(prefix="feed-stopped-")
+    landing = os.path.join(d, "free_agent_snapshots.parquet")
+    os.makedirs(landing)
+    _land(first, landing, "part-1.parquet")
+    shutil.copy(os.path.join(sf0001, "leagues.parquet"), d)
+    before = rows(feeds.stream_snapshot_latest(spark, d).toPandas())
+    _land(second, landing, "part-2.parquet")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, stopped_in, stop)
+        with pytest.raises(Exception, match="stopped"):
+            feeds.stream_snapshot_latest(spark, d)
+    root = feeds.work_path(spark, "live-state", d)
+    assert rows(versions.read_current(spark, root, "state", feeds.RECORDS, feeds.STATE_PARTITIONS).toPandas()) == before
+    assert rows(feeds.stream_snapshot_latest(spark, d).toPandas()) == rows(snapshots.latest_snapshot_per_player(spark, sf0001).toPandas())
+    assert rows(feeds.stream_final_ranking(spark, d).toPandas()) == rows(snapshots.final_ranking(spark, d).toPandas())
