@@ -54,14 +54,20 @@ def origin_options(draft: str = "draft_year", entity: str = ENTITY) -> Column:
     return F.when(any_null, F.concat(seen, F.array(F.lit(None).cast("int")))).otherwise(seen)
 
 
-def attach_origins(reg: DataFrame, draft: str = "draft_year") -> DataFrame:
+def attach_origins(reg: DataFrame, draft: str = "draft_year", since: str | None = None) -> DataFrame:
     """Each row once per distinct draft year of its player, with ``tenure = season - draft``.
 
     A player with k recorded draft years (null counting as one) gets k rows per season, the
-    behaviour of joining the panel back to its distinct origins.
+    behaviour of joining the panel back to its distinct origins. ``since`` names a column for the first season
+    in which that draft year was recorded.
     """
     with_opts = reg.withColumn("_origins", origin_options(draft))
+    if since:
+        with_opts = with_opts.withColumn("_recorded", F.collect_list(F.struct(F.col(draft).alias("year"), PERIOD)).over(Window.partitionBy(ENTITY)))
     out = with_opts.drop(draft).withColumn(draft, F.explode("_origins")).drop("_origins")
+    if since:
+        own = F.filter("_recorded", lambda r: r["year"].eqNullSafe(F.col(draft)))
+        out = out.withColumn(since, F.array_min(F.transform(own, lambda r: r[PERIOD]))).drop("_recorded")
     return out.withColumn("tenure", (F.col(PERIOD) - F.col(draft)).cast("int"))
 
 
