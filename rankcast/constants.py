@@ -92,5 +92,7 @@ GBT_PARAMS = {
     "maxBins": 64,
     "seed": 42,
 }
+# One model for all targets of a segment; a split must lower the squared error by 1 or more.
+SHARED_TREE_PARAMS = GBT_PARAMS | {"shared": True, "minInfoGain": 1.0}
 HOLDOUT_FRACTION = 0.2
 HOLDOUT_SEED = 42

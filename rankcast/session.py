@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Version of saved models and backtest results.
-FORMAT = 3
+FORMAT = 4
 
 
 def build_session(master: str | None = None, app: str = "rankcast", shuffle_partitions: int | None = None) -> SparkSession:
