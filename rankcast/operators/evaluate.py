@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.stats import mean_abs_error, pearson
-from rankcast.operators.ranking import small_group_average_rank, top_n
+from rankcast.operators.ranking import average_rank, small_group_average_rank, top_n
 
 
 def with_errors(matched: DataFrame, rank: str = "rank", actual: str = "actual_rank") -> DataFrame:
@@ -32,6 +32,18 @@ def rank_metrics(matched: DataFrame, by: Sequence[str], rank: str = "rank", actu
     )
 
 
+def rank_correlation(pairs: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
+    """Per group: ``n_pairs`` and Spearman's ``rho`` of two columns, for groups of any size.
+
+    A group may hold most rows, so no task ever ranks one by itself: both columns are ranked by range partition, and equal values
+    share the mean of their places. Rho is null for fewer than two pairs or a constant side. Rows with a null on either side do not count.
+    """
+    rows = pairs.select(*by, F.col(x).alias("_x"), F.col(y).alias("_y")).filter("_x is not null and _y is not null").withColumn("_row", F.monotonically_increasing_id())
+    for value, place in (("_x", "_rx"), ("_y", "_ry")):
+        rows = average_rank(rows, by, F.col(value), [F.xxhash64("_row"), F.col("_row")], place, descending=False)
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n_pairs"), pearson("_rx", "_ry").alias("rho"))
+
+
 def complete_metrics(groups: DataFrame, metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Keep every group of ``groups``; a group without matches gets n_matched 0 and null
     metrics."""

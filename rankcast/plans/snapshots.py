@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rankcast.constants import CUTOFFS, SEGMENTS
 from rankcast.operators import cleaning, evaluate, ranking
-from rankcast.session import work_path
+from rankcast.session import kept, work_path
 from rankcast.sources import sinks, tables
 
 PLAYER_KEY = ["league_id", "season", "provider_player_id"]
@@ -84,14 +84,14 @@ def export_rankings(rankings: DataFrame, path: str) -> None:
 def projected_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pre-season projection rankings, also written as one ordered file per league, season and
     position (under the work folder unless ``out_dir`` is given)."""
-    ranked = rank_projected(spark, data_dir)
+    ranked = kept(rank_projected(spark, data_dir))
     export_rankings(ranked, out_dir or work_path(spark, "projected-ranking-files", data_dir))
     return ranked
 
 
 def final_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Final-points rankings, also written as one ordered file per league, season and position."""
-    ranked = rank_final(spark, data_dir)
+    ranked = kept(rank_final(spark, data_dir))
     export_rankings(ranked, out_dir or work_path(spark, "final-ranking-files", data_dir))
     return ranked
 
@@ -137,7 +137,7 @@ def projection_top_movers(spark: SparkSession, data_dir: str, n: int = 10) -> Da
 
 
 def rank_both(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Projected and final rankings numbered in one balanced pass, labelled by ``kind``."""
+    """Projected and final rankings numbered in one pass, labelled by ``kind``. A group holds the players of one league, season and position."""
     recs = valid_records(spark, data_dir, False)
     pre = latest_records(recs, preseason_cutoff(), ["player_name", "position", "projected_total_points"])
     fin = latest_records(recs, None, ["player_name", "position", "total_points"])
@@ -151,7 +151,7 @@ def rank_both(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     ).filter(F.col("position").isin(*SEGMENTS)).withColumnRenamed("position", "segment")
     order = [F.col("fantasy_pts").desc_nulls_last(), F.col("provider_player_id").asc()]
-    return ranking.ordinal_rank(rows, ["kind", *RANK_GROUP], order)
+    return ranking.ordinal_rank(rows, ["kind", *RANK_GROUP], order, method="window")
 
 
 def projection_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,11 +182,23 @@ def provider_projection_scorecard(spark: SparkSession, data_dir: str) -> DataFra
     return evaluate.complete_metrics(groups, metrics, RANK_GROUP).select(*RANK_GROUP, "n_matched", "mae", "rho")
 
 
+def projection_skill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the projections of each month order players by the points they end up with, per season and position.
+
+    Every record of the month counts as a pair of its projection and the player's final points in that league. Whether projections
+    are high or low on the whole makes no difference."""
+    records = valid_records(spark, data_dir).filter(F.col("position").isin(*SEGMENTS)).select(
+        *PLAYER_KEY, F.col("position").alias("segment"), F.trunc("fetched_at", "month").alias("month"), "projected_total_points"
+    )
+    final = latest_records(valid_records(spark, data_dir, False), None, ["position", "total_points"])
+    final = final.filter(F.col("position").isin(*SEGMENTS)).select(*PLAYER_KEY, "total_points")
+    by = ["season", "segment", "month"]
+    return evaluate.rank_correlation(records.join(final, PLAYER_KEY), by, "projected_total_points", "total_points").select(*by, "n_pairs", "rho")
+
+
 def league_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed health per league and season: records, fetches, players, time span and late
-    arrivals (ingested more than an hour after the fetch), with the league's name and format.
-
-    The league list is a fixed dimension of 200 rows, so it is broadcast."""
+    arrivals (ingested more than an hour after the fetch), with the league's name and format."""
     recs = valid_records(spark, data_dir)
     late = F.col("ingested_at") > F.col("fetched_at") + F.expr("INTERVAL 1 HOUR")
     agg = recs.groupBy("league_id", "season").agg(
@@ -198,7 +210,7 @@ def league_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(late, 1)).alias("n_late"),
     )
     lg = tables.leagues(spark, data_dir).select("league_id", "league_name", "scoring_format")
-    out = agg.join(F.broadcast(lg), "league_id", "left")
+    out = agg.join(lg, "league_id", "left")
     return out.select(
         "league_id", "season", "league_name", "scoring_format", *[F.col(c).cast("long") for c in ("n_records", "n_fetches", "n_players")],
         "first_fetch", "last_fetch", F.col("n_late").cast("long"),

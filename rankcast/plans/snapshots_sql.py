@@ -152,3 +152,20 @@ FROM valid
 WHERE timezone('UTC', ingested_at) <= CAST(fetch_day + 1 AS TIMESTAMP) + INTERVAL 48 HOUR
 GROUP BY league_id, fetch_day
 """
+
+PROJECTION_SKILL_BY_MONTH_SQL = RECORDS_CTE_SQL + """
+, pairs AS (
+    SELECT r.season, r.position AS segment, CAST(date_trunc('month', r.fetched_at) AS DATE) AS month, r.projected_total_points AS x, f.fantasy_pts AS y
+    FROM records r JOIN final f USING (league_id, season, provider_player_id)
+    WHERE r.position IN ('QB', 'RB', 'WR', 'TE') AND x IS NOT NULL AND y IS NOT NULL
+), averaged AS (
+    SELECT *,
+      rank() OVER (PARTITION BY season, segment, month ORDER BY x) + (count(*) OVER (PARTITION BY season, segment, month, x) - 1) / 2.0 AS rx,
+      rank() OVER (PARTITION BY season, segment, month ORDER BY y) + (count(*) OVER (PARTITION BY season, segment, month, y) - 1) / 2.0 AS ry
+    FROM pairs
+)
+SELECT season, segment, month, count(*) AS n_pairs,
+       CASE WHEN count(*) >= 2 AND stddev_pop(rx) * stddev_pop(ry) > 0
+            THEN covar_pop(rx, ry) / (stddev_pop(rx) * stddev_pop(ry)) END AS rho
+FROM averaged GROUP BY season, segment, month
+"""

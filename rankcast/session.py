@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Version of saved models and backtest results.
@@ -55,6 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, for results that several steps read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, kind: str, source: str) -> str:
     """A stable folder under the checkpoint root for output ``kind`` derived from ``source``.
 

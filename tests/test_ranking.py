@@ -1,6 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rankcast.operators.evaluate import rank_correlation
 from rankcast.operators.ranking import average_rank, ordinal_rank, small_group_average_rank, top_n
 
 
@@ -76,3 +77,13 @@ def test_weights_keep_their_numerator(spark):
 
     df = spark.createDataFrame([(100.0,)], "yards double")
     assert df.select(weighted_sum([("yards", 3, 10)])).first()[0] == 30.0
+
+
+def test_correlation_of_whole_rankings_equals_small_windows(spark):
+    pairs = _skewed(spark).withColumn("w", (F.col("id") * 31) % 17 + F.coalesce("v", F.lit(0.0)))
+    got = {r.g: (r.n_pairs, r.rho) for r in rank_correlation(pairs, ["g"], "v", "w").collect()}
+    known = small_group_average_rank(small_group_average_rank(pairs.filter("v is not null"), ["g"], "v", "a"), ["g"], "w", "b")
+    want = {r.g: (r.n, r.rho) for r in known.groupBy("g").agg(F.count("*").alias("n"), F.corr("a", "b").alias("rho")).collect()}
+    assert got.keys() == want.keys()
+    for g, (n, rho) in want.items():
+        assert got[g][0] == n and abs(got[g][1] - rho) < 1e-9
