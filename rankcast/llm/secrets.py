@@ -1,12 +1,12 @@
 """Find credentials in documents: patterns propose findings and a random forest removes the false ones.
 
-Whatever is assigned to a credential's name is a finding, and so are long runs of key-like characters. Most runs are harmless: card and
+Whatever is assigned to a credential's name is a finding, and so are passwords in addresses and long runs of key-like characters. Most runs are harmless: card and
 phone numbers, addresses, checksums, joined words. A random forest decides by the length of a finding, how often it changes between kinds of
 characters, how much of it is made of words used around it, the path of its document and the neighbouring words.
 All steps are built-in functions and MLlib.
 
-The forest learns from findings with a ``label``. Where no reviewed findings exist, ``presumed_labels`` gives one to
-those whose surroundings leave little doubt.
+The forest learns from findings with a ``label``. Where no reviewed findings exist, it learns from invented examples of many kinds, and from
+findings of the documents whose surroundings leave little doubt.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankcast.llm.secret_examples import labelled_texts
 from rankcast.llm.storage import stored
 
 _KEY = r"[A-Za-z0-9+/_=.\-]"
@@ -30,10 +31,12 @@ _QUOTED = "|".join(rf"{q}(?:[^{q}\\\r\n]++|\\.)++(?={q})" for q in "\"'`")
 _BARE = r"""(?!["'`]{2})(?:(?![&;,]\s*+["']?[\w.\-]++["']?\s*+[=:]|</|["'`,;.)\]}>]*+(?:\s|$))\S)++"""
 #: Looks for a sign of assignment behind the word first, which spares most words the search for a name.
 _ASSIGNS = r"""(?==*+[A-Za-z0-9+/_.\-]++["'`\]]{0,3}\s*+[:=])"""
-#: Whatever is assigned to a credential's name, of any length and characters, and runs of 16 or more key-like characters with a digit among them.
-PATTERN = rf"(?<!{_KEY})(?:{_ASSIGNS}{_KEY}*?{_NAME}(?:\s*+(?:{_QUOTED})|[ \t]*+{_SCHEME}{_BARE})|{_RUN})"
+#: An address up to the password that follows its user.
+_ADDRESS = r"://[^\s:/@]++:"
+#: Whatever is assigned to a credential's name, of any length and characters, passwords in addresses, and runs of 16 or more key-like characters with a digit among them.
+PATTERN = rf"(?<!{_KEY})(?:{_ASSIGNS}{_KEY}*?{_NAME}(?:\s*+(?:{_QUOTED})|[ \t]*+{_SCHEME}{_BARE})|{_RUN})|{_ADDRESS}[^\s:@/]++(?=@)"
 #: The part of a match that is the name before the value.
-LEAD = rf"""^(?:{_KEY}*?{_NAME}(?:\s*+["'`]|[ \t]*+{_SCHEME})|[A-Za-z][A-Za-z_.\-]*+[0-9]{{0,3}}=(?={_RUN}))(?=\S)"""
+LEAD = rf"""^(?:{_KEY}*?{_NAME}(?:\s*+["'`]|[ \t]*+{_SCHEME})|[A-Za-z][A-Za-z_.\-]*+[0-9]{{0,3}}=(?={_RUN})|{_ADDRESS})(?=\S)"""
 #: How a text ends before a value that is assigned to a credential's name.
 NAMED = rf"""{_NAME}\s*+{_SCHEME}["'`]?$"""
 #: Values without quotes that may as well be prose or code: words, calls and variables after a space or colon, and short numbers.
@@ -42,7 +45,7 @@ OPEN_END, PLAIN, SHORT_NUMBER = r"[:\s]$", r"^([\p{L}_.,'>\-]+|[A-Za-z_][\w.]*[(
 HARMLESS = r"(?i)([@/]|://\S*|sha\d*[:= ]+|md5[:= ]+|commit )$"
 NUMBER = r"^[\d.\-+/=]*$"
 PLACEHOLDER = r"(?i)^\$[{(]|^(none|null|nil|undefined|true|false)$|example|sample|placeholder|changeme|your[_-]|x{6}|0{8}|1234567"
-NUMBERS = ["length", "changes", "digits", "distinct", "coverage", "hex_only", "sample_path"]
+NUMBERS = ["length", "changes", "digits", "distinct", "coverage", "hex_only", "sample_path", "named", "in_address", "placeholder", "plain"]
 WORDS = ["before_1", "before_2", "after_1", "folder"]
 #: The forest is fitted on so many labelled findings at most, drawn evenly by a hash.
 FIT_ROWS = 50_000
@@ -58,11 +61,10 @@ def _pieces(text: Column) -> Column:
     return F.zip_with(F.split(text, PATTERN, -1), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)), piece)
 
 
-def _assigned() -> Column:
-    """Whether a finding is assigned to a credential's name and looks like neither a placeholder nor prose or code."""
+def _plain() -> Column:
+    """Whether a finding may as well be prose or code."""
     before, value = F.col("before"), F.col("value")
-    doubtful = (before.rlike(OPEN_END) & value.rlike(PLAIN)) | (~before.rlike("[\"'`]$") & value.rlike(SHORT_NUMBER))
-    return before.rlike(NAMED) & ~value.rlike(PLACEHOLDER) & ~doubtful
+    return (before.rlike(OPEN_END) & value.rlike(PLAIN)) | (~before.rlike("[\"'`]$") & value.rlike(SHORT_NUMBER))
 
 
 def findings(docs: DataFrame) -> DataFrame:
@@ -81,6 +83,7 @@ def findings(docs: DataFrame) -> DataFrame:
         "*", F.length("value").cast("double").alias("length"), (F.length(shape) / F.length("value")).alias("changes"),
         (F.regexp_count("value", F.lit("[0-9]")) / F.length("value")).alias("digits"), (F.size(F.array_distinct(F.split("value", ""))) / F.length("value")).alias("distinct"),
         F.col("value").rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double").alias("hex_only"), F.coalesce(F.col("path").rlike("(?i)test|example|sample|mock|docs?/"), F.lit(False)).cast("double").alias("sample_path"),
+        F.col("before").rlike(NAMED).cast("double").alias("named"), F.col("before").rlike(f"{_ADDRESS}$").cast("double").alias("in_address"), F.col("value").rlike(PLACEHOLDER).cast("double").alias("placeholder"), _plain().cast("double").alias("plain"),
         word(back, -1).alias("before_1"), word(back, -2).alias("before_2"), F.lower(F.regexp_extract("after", r"[\p{L}_]+", 0)).alias("after_1"),
         F.coalesce(F.regexp_extract("path", "^(.*?)[^/]*$", 1), F.lit("")).alias("folder"),
     )
@@ -98,11 +101,19 @@ def with_coverage(found: DataFrame) -> DataFrame:
 def presumed_labels(found: DataFrame) -> DataFrame:
     """The findings whose surroundings leave little doubt, with ``label`` 1 (credential) or 0 (harmless)."""
     harmless = F.col("value").rlike(NUMBER) | F.col("value").rlike(PLACEHOLDER) | F.col("before").rlike(HARMLESS) | (F.col("coverage") > 0.6)
-    return found.withColumn("label", F.when(_assigned(), 1.0).when(harmless, 0.0)).filter("label is not null")
+    sure = (F.col("named") == 1) & (F.col("placeholder") == 0) & (F.col("plain") == 0)
+    return found.withColumn("label", F.when(sure, 1.0).when(harmless, 0.0)).filter("label is not null")
+
+
+def example_findings(spark: SparkSession, each: int = 100, seed: int = 5) -> DataFrame:
+    """Findings in invented texts with their ``label``."""
+    texts = [(i, text, "", label) for i, (text, label) in enumerate(labelled_texts(each, seed))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, path string, label double")
+    return with_coverage(findings(docs)).join(docs.select("doc_id", "label"), "doc_id")
 
 
 def fit_forest(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> PipelineModel | None:
-    """A random forest for findings with a ``label``, or None unless both labels occur."""
+    """A random forest for findings with a ``label``, or None unless both labels occur. Both labels weigh the same, however rare one is."""
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if not (counts.get(0.0) and counts.get(1.0)):
         return None
@@ -110,25 +121,25 @@ def fit_forest(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> PipelineModel |
     rows = labelled.filter(F.pmod(F.xxhash64("value", "before"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1) if share < 1 else labelled
     hashed = FeatureHasher(inputCols=WORDS, outputCol="words", numFeatures=128)
     every = VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", numTrees=20, maxDepth=6, seed=11, featureSubsetStrategy="onethird")
-    return Pipeline(stages=[hashed, every, forest]).fit(rows.select("label", *NUMBERS, *WORDS))
+    forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=40, maxDepth=8, seed=11, featureSubsetStrategy="0.7")
+    weight = F.when(F.col("label") == 1, 1 / counts[1.0]).otherwise(1 / counts[0.0]) * sum(counts.values())
+    return Pipeline(stages=[hashed, every, forest]).fit(rows.select("label", weight.alias("weight"), *NUMBERS, *WORDS))
 
 
 def secret_findings(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """Score every finding in ``docs`` (``doc_id``, ``text``, ``path``).
 
-    ``labelled`` holds reviewed findings with the columns of ``with_coverage(findings(...))`` and ``label``; it defaults to ``presumed_labels``,
-    and then a finding assigned to a credential's name scores 1 whatever the forest says, as the few kinds that it learned from may be unlike it.
-    Returns ``doc_id``, ``nth``, ``value``, ``score`` (0 to 1) and ``secret``. If the labels are all alike, no forest can be fitted, and
-    a finding assigned to a credential's name scores 1 and any other 0. Null paths count as empty. Other columns are ignored.
+    ``labelled`` holds reviewed findings with the columns of ``with_coverage(findings(...))`` and ``label``; it defaults to ``example_findings`` and ``presumed_labels``.
+    Returns ``doc_id``, ``nth``, ``value``, ``score`` (0 to 1, the forest's) and ``secret``. Reviewed findings need both labels. Null paths count as empty. Other columns are ignored.
     """
-    found = stored(with_coverage(findings(docs)), "secret-findings")
-    model = fit_forest(presumed_labels(found) if labelled is None else labelled)
+    found = stored(with_coverage(stored(findings(docs), "raw-findings")), "secret-findings")
+    if labelled is None:
+        columns = ["label", "value", "before", *NUMBERS, *WORDS]
+        labelled = presumed_labels(found).select(columns).union(example_findings(docs.sparkSession).select(columns))
+    model = fit_forest(labelled)
     if model is None:
-        scored = found.withColumn("score", _assigned().cast("double"))
-    else:
-        score = vector_to_array("probability")[1]
-        scored = model.transform(found).withColumn("score", F.when(_assigned(), 1.0).otherwise(score) if labelled is None else score)
+        raise ValueError("labelled findings need credentials and harmless ones")
+    scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "nth", "value", "score", (F.col("score") >= threshold).alias("secret"))
 
 

@@ -226,6 +226,20 @@ def test_whatever_is_assigned_to_a_credential_name_is_redacted(spark, others):
     assert [clean[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_credentials_without_a_name_are_told_from_harmless_strings(spark):
+    """Invented examples drawn with another seed than those that the forest learns from."""
+    from pyspark.sql import functions as F
+
+    forest = secrets.fit_forest(secrets.example_findings(spark))
+    apart = forest.transform(secrets.example_findings(spark, 15, seed=77)).withColumn("right", (F.col("prediction") == F.col("label")).cast("int"))
+    rates = {(r.label, r.named): r.rate for r in apart.groupBy("label", "named").agg(F.avg("right").alias("rate")).collect()}
+    assert min(rates.values()) > 0.95, rates
+    keys = [("AKIA" + "Q7ZP2MX4LR8TB5WD", 1), ("ghp_" + "a8Kd92LmQpZx71RtYw3VbN6cHs0JfE5uGi4T", 1), ("order-2024-11-05-0000417", 0)]
+    texts = [f"use {k} for this" for k, _ in keys] + ["postgres://admin:hunter2x@db.example/main"]
+    docs = spark.createDataFrame([(i, t, "notes.txt") for i, t in enumerate(texts)], "doc_id long, text string, path string")
+    assert {r.doc_id: r.secret for r in secrets.secret_findings(docs).collect()} == {0: True, 1: True, 2: False, 3: True}
+
+
 def test_archive_audit_finds_each_damaged_record(spark):
     rows = [("a", 70_000 * i, bytes([i]) * 9) for i in range(50)] + [("b", 0, b""), ("b", 5, None), (None, 1, b"x")]
     tree = lambda r: warc_fixity.merkle_nodes(spark.createDataFrame(r, "file string, offset long, record binary"))
