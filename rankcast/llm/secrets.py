@@ -107,8 +107,10 @@ def presumed_labels(found: DataFrame) -> DataFrame:
 
 def example_findings(spark: SparkSession, each: int = 100, seed: int = 5) -> DataFrame:
     """Findings in invented texts with their ``label``."""
-    texts = [(i, text, "", label) for i, (text, label) in enumerate(labelled_texts(each, seed))]
-    docs = spark.createDataFrame(texts, "doc_id long, text string, path string, label double")
+    # One literal of lines, each with its label before the text, needs no Python on the executors.
+    lines = "\x1f".join(f"{label:.0f}{text}" for text, label in labelled_texts(each, seed))
+    docs = spark.range(1).select(F.posexplode(F.split(F.lit(lines), "\x1f")).alias("doc_id", "line"))
+    docs = docs.select("doc_id", F.substr("line", F.lit(2)).alias("text"), F.lit("").alias("path"), F.left("line", F.lit(1)).cast("double").alias("label"))
     return with_coverage(findings(docs)).join(docs.select("doc_id", "label"), "doc_id")
 
 
