@@ -68,7 +68,7 @@ def ingest_provider_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
             landed = spark.read.schema("record_id bigint, season int, arrival_date date, batch_id bigint").parquet(f"{root}/records")
             landed = landed.filter(F.col("batch_id") != batch_id).join(new.select("arrival_date").distinct(), "arrival_date", "left_semi")
             new = new.join(landed.select("record_id"), "record_id", "left_anti")
-        new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        new.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "season", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "season", "arrival_date", "batch_id"
         ).parquet(f"{root}/records")
 
