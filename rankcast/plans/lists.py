@@ -62,13 +62,18 @@ def ranked_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ranked_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the landed ranking files, ranked by line order whatever columns each file has."""
-    lines = files.ranked_contents(tables.ranking_files(spark, data_dir), {"lead_index": "", "player_name": "player_name", "fantasy_pts": "fantasy_pts"} | {c: c for c in LIST_STATS})
+def file_lines(contents: DataFrame) -> DataFrame:
+    """Every line of ranking files held as text (``file_path``, ``content``), with its numbers read as numbers."""
+    lines = files.ranked_contents(contents, {"lead_index": "", "player_name": "player_name", "fantasy_pts": "fantasy_pts"} | {c: c for c in LIST_STATS})
     numbers = [F.col(c).try_cast("double").alias(c) for c in ("fantasy_pts", *LIST_STATS)]
     return lines.select("file_path", "line_no", F.col("lead_index").try_cast("long").alias("lead_index"), "player_name", *numbers)
 
 
+def ranked_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the landed ranking files, ranked by line order whatever columns each file has."""
+    return file_lines(tables.ranking_files(spark, data_dir))
+
+
 def ranked_list_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: line count, gapless numbering, non-increasing points, repeated names, and
     negative and zero scores. A file is one bounded ranking, so the order check is a window
@@ -240,6 +245,38 @@ def valuation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("run", "season", "segment", "verdict", "n_calls", "n_matched", "n_hits", (F.col("n_hits") / pairs).alias("hit_rate"), (F.col("_gain") / pairs).alias("mean_gain"))
 
 
+def review_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The model, projected and final lists of each run side by side, from scanned ``lines``.
+
+    Model names are replaced by their canonical spelling first. Every line of every list appears: lines meet by exact name, each combination
+    of a name's lines is a row, and a list without the name leaves nulls. A null name meets nothing.
+    """
+    model = alias_names(lines.filter(F.col("kind") == "model"), aliases)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("run", "segment", "player_name", F.col("season").alias(f"{name}_season"), F.col("rank").alias(f"{name}_rank"), F.col("fantasy_pts").alias(f"{name}_pts"))
+
+    met = side(model, "model")
+    for kind in ("projected", "final"):
+        met = met.join(side(lines.filter(F.col("kind") == kind), kind), ["run", "segment", "player_name"], "full")
+    gap = F.col("projected_rank") - F.col("model_rank")
+    return met.select(
+        "run", F.coalesce("model_season", "projected_season", "final_season").alias("season"), "segment", "player_name",
+        "model_rank", "projected_rank", "final_rank", "model_pts", "projected_pts", "final_pts",
+        gap.alias("rank_gap"), F.when(gap >= 1, "undervalued").when(gap < 0, "overvalued").alias("verdict"),
+        (F.col("model_rank") - F.col("final_rank")).alias("model_error"), (F.col("projected_rank") - F.col("final_rank")).alias("provider_error"),
+    )
+
+
+def review_folder(spark: SparkSession, folder: str, aliases: DataFrame, out_dir: str) -> DataFrame:
+    """Read a folder of ranking CSV files and lay each run's three lists side by side.
+
+    The review is written to ``out_dir`` as one table per verdict and segment, and returned from there, so the files are read once."""
+    review = review_lines(scan_lines(file_lines(files.landed_files(spark, folder))), aliases)
+    export_comparison(review, out_dir)
+    return sinks.read_partitioned(spark, out_dir, review.schema)
+
+
 def export_comparison(comparison: DataFrame, path: str) -> None:
     """Write one table per verdict and segment."""
     sinks.report_sink(comparison, path, ["verdict", "segment"])

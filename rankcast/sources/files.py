@@ -51,6 +51,18 @@ def ranked_files(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [_numbered(csv_scan(spark, files)) for files in headers])
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` as a row of ``file_path`` and its whole ``content``, for ``ranked_contents``.
+
+    A file kept in a folder named ``file_path=...`` has been archived from that path, which is returned in place of its own.
+    Files that share a path are all returned.
+    """
+    own = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    kept = F.regexp_extract(own, r"/file_path=([^/]*)/[^/]*$", 1)
+    whole = spark.read.schema("content string").text(folder, wholetext=True, recursiveFileLookup=True)
+    return whole.select(F.when(kept != "", F.url_decode(F.replace(kept, F.lit("+"), F.lit("%2B")))).otherwise(own).alias("file_path"), "content")
+
+
 def ranked_contents(contents: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Data lines of ranking files held as text: ``file_path``, ``line_no`` from 1, and ``columns`` as strings.
 

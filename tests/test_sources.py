@@ -135,3 +135,18 @@ def test_files_with_hundreds_of_columns_keep_every_named_one(spark):
     df = spark.createDataFrame([("wide.csv", text)], "file_path string, content string")
     got = ranked_contents(df, {"lead": "", "points": "fantasy_pts", **{n: n for n in names}}).collect()
     assert [tuple(r) for r in got] == [("wide.csv", 1, "0", "9.5", *map(str, range(1, 201)))]
+
+
+def test_folder_review_shows_every_line_of_every_list(spark, tmp_path):
+    from rankcast.plans.lists import review_folder
+
+    run = tmp_path / "files" / "season=2024" / "run=1"
+    run.mkdir(parents=True)
+    (run / "qb_predictions.csv").write_text(',player_name,fantasy_pts,fumble\n0,Al B,9,1\n1,"Cole, D",8,0\n2,,7,0\n')
+    (run / "provider_qb_predictions.csv").write_bytes(b',player_name,fantasy_pts\r\n7,"Cole, D",6\r\n5,Abe B,5e0')
+    (run / "notes.csv").write_text("a,b\n1,2\n")
+    aliases = spark.sql("SELECT 'QB' segment, 'Al B' alias, 'Abe B' canonical, timestamp '2024-01-01' added_at")
+    got = review_folder(spark, str(tmp_path / "files"), aliases, str(tmp_path / "review"))
+    rows = {(r.player_name, r.model_rank, r.projected_rank, r.final_rank, r.rank_gap, r.verdict, r.season) for r in got.collect()}
+    assert rows == {("Abe B", 1, 2, None, 1, "undervalued", 2024), ("Cole, D", 2, 1, None, -1, "overvalued", 2024), (None, 3, None, None, None, None, 2024)}
+    assert (tmp_path / "review" / "verdict=undervalued" / "segment=QB").is_dir()
