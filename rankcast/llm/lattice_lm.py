@@ -1,7 +1,7 @@
 """Probability of texts under a subword lattice that knows the words of a corpus.
 
 A word can be cut into the pieces of a tokenizer's vocabulary in many ways. Its probability under the lattice is the
-sum over all of them, found by a forward recursion in log space. The vocabulary's own scores start the lattice; they are
+sum over all of them, found by a forward recursion in log space. Words longer than ``STRETCH`` bytes are cut into stretches first. The vocabulary's own scores start the lattice; they are
 then weighed by how often each piece is expected in the corpus's distinct words. Whole words seen in the corpus are arcs of their own:
 ``(count - D) / N`` plus the mass held back for new words times the lattice's probability.
 
@@ -28,10 +28,23 @@ from rankcast.llm.words import mixed, text_blocks
 END = b"\n"  # stands for the end of a text; no word holds a line break
 DISCOUNT = 0.6
 FREQUENT = 1 << 21
+STRETCH = 96  # bytes of a word that are read at once
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
+def stretches(word: bytes) -> list[bytes]:
+    """``word`` in parts of ``STRETCH`` bytes or up to three fewer, as no UTF-8 character is cut."""
+    parts, at = [], 0
+    while len(word) - at > STRETCH:
+        to = at + STRETCH
+        while to > at + STRETCH - 3 and word[to] & 0xC0 == 0x80:
+            to -= 1
+        parts.append(word[at:to])
+        at = to
+    return [*parts, word[at:]]
+
+
 class Lattice:
     """Pieces with natural log probabilities; every single byte is a piece, so each word has a path."""
 
@@ -78,13 +91,19 @@ class Lattice:
         return total[n]
 
     def words(self, words: list[bytes], expected: np.ndarray | None = None) -> np.ndarray:
-        """``forward`` for words of any lengths; a space before each stands for the beginning of a word."""
-        out, sizes = np.zeros(len(words)), np.array([len(w) for w in words])
+        """``forward`` for words of any lengths; a space before each stands for the beginning of a word.
+
+        Writing without spaces makes words of many thousand bytes. Every segmentation is cut between their ``stretches``, so all
+        stretches of all words are read side by side."""
+        parts = [stretches(b" " + word) for word in words]
+        owner, flat = np.repeat(np.arange(len(words)), [len(p) for p in parts]), [part for p in parts for part in p]
+        out, sizes = np.zeros(len(flat)), np.array([len(part) for part in flat], np.int64)
         for n in np.unique(sizes):
             rows = np.flatnonzero(sizes == n)
-            data = np.frombuffer(b"".join(b" " + words[i] for i in rows), np.uint8).reshape(len(rows), n + 1)
-            out[rows] = self.forward(data, expected)
-        return out
+            for at in range(0, len(rows), 1 << 14):  # bounds the memory that the arcs take
+                own = rows[at : at + (1 << 14)]
+                out[own] = self.forward(np.frombuffer(b"".join(flat[i] for i in own), np.uint8).reshape(len(own), n), expected)
+        return np.bincount(owner, out, len(words))
 
 
 def vocabulary_lattice(model_file: str) -> Lattice:

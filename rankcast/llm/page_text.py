@@ -42,6 +42,8 @@ _MARKS = {**{w: 1 for w in ARTICLE}, **{w: 0 for w in AROUND}}
 PATHS, WORDS, NUMBERS, WIDTH, HIDDEN = 1024, 256, 4, 16, 16
 #: The network is fitted on so many pages at most, drawn by a hash.
 FIT_PAGES = 300
+#: Blocks that are described, or steps that are read side by side, at once.
+STEPS = 2048
 
 
 class _Blocks(HTMLParser):
@@ -164,8 +166,8 @@ class BlockLabeller:
         for way in "fb":
             self.w |= {f"x{way}": size(WIDTH, 4 * HIDDEN), f"h{way}": size(HIDDEN, 4 * HIDDEN), f"c{way}": np.repeat(np.float32([0, 1, 0, 0]), HIDDEN)}
 
-    def _run(self, e: np.ndarray, mask: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """Hidden states (time, page, HIDDEN). Steps where ``mask`` is 0 leave the state as it is."""
+    def _run(self, e: np.ndarray, mask: np.ndarray, way: str, learn: bool) -> tuple[np.ndarray, list]:
+        """Hidden states (time, page, HIDDEN), and what ``_back`` needs to ``learn``. Steps where ``mask`` is 0 leave the state as it is."""
         h = c = np.zeros((e.shape[1], HIDDEN), np.float32)
         out, kept = np.zeros((*e.shape[:2], HIDDEN), np.float32), []
         drive = e @ self.w[f"x{way}"] + self.w[f"c{way}"]
@@ -174,7 +176,8 @@ class BlockLabeller:
             i, f, o = np.split(1 / (1 + np.exp(-z[:, : 3 * HIDDEN])), 3, axis=1)
             g, m = np.tanh(z[:, 3 * HIDDEN :]), mask[t][:, None]
             new = f * c + i * g
-            kept.append((t, h, c, i, f, o, g, new, m))
+            if learn:
+                kept.append((t, h, c, i, f, o, g, new, m))
             h, c = m * o * np.tanh(new) + (1 - m) * h, m * new + (1 - m) * c
             out[t] = h
         return out, kept
@@ -201,16 +204,30 @@ class BlockLabeller:
             x[: len(page), k], mask[: len(page), k] = page, 1
         return x, mask
 
-    def _scores(self, e: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, list]:
-        (forward, kept_f), (backward, kept_b) = self._run(e, mask, "f"), self._run(e, mask, "b")
+    def _scores(self, e: np.ndarray, mask: np.ndarray, learn: bool = True) -> tuple[np.ndarray, np.ndarray, list, list]:
+        (forward, kept_f), (backward, kept_b) = self._run(e, mask, "f", learn), self._run(e, mask, "b", learn)
         all_ = np.concatenate([forward, backward, e], axis=2)
         return 1 / (1 + np.exp(-(all_ @ self.w["out"] + self.w["bias"])[:, :, 0])), all_, kept_f, kept_b
 
-    def predict(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """Probability for every block of each page that it is part of the article. Each page has a block at least."""
-        e, mask = self._padded([np.tanh(page @ self.w["embed"]) for page in pages])
-        p = self._scores(e, mask)[0]
-        return [p[: len(page), k] for k, page in enumerate(pages)]
+    def _embedded(self, blocks: list) -> np.ndarray:
+        """WIDTH numbers a block. Their long descriptions exist for ``STEPS`` blocks at a time."""
+        return np.concatenate([np.tanh(_described(blocks[at : at + STEPS]) @ self.w["embed"]) for at in range(0, len(blocks), STEPS)])
+
+    def predict(self, pages: list[list]) -> list[np.ndarray]:
+        """Probability for every block of each page that it is part of the article. Each page has a block at least.
+
+        Pages of like length are read side by side, as many as fit in ``STEPS`` steps with their padding, one at least."""
+        order, out, at = sorted(range(len(pages)), key=lambda i: len(pages[i])), [np.empty(0)] * len(pages), 0
+        while at < len(order):
+            to = at + 1
+            while to < len(order) and (to + 1 - at) * len(pages[order[to]]) <= STEPS:
+                to += 1
+            e, mask = self._padded([self._embedded(pages[i]) for i in order[at:to]])
+            p = self._scores(e, mask, learn=False)[0]
+            for k, i in enumerate(order[at:to]):
+                out[i] = p[: len(pages[i]), k]
+            at = to
+        return out
 
     def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 8, rate: float = 0.01, batch: int = 24, seed: int = 4) -> BlockLabeller:
         """Adam on the cross entropy of all blocks, with names and words left out at random."""
@@ -275,12 +292,10 @@ def main_text(pages: DataFrame, fit_pages: int = FIT_PAGES) -> DataFrame:
                 batch = whole.slice(at, 128)
                 found = [page_blocks(html.as_py()) for html in batch.column("html")]
                 texts = [""] * len(found)
-                order = sorted((i for i in range(len(found)) if found[i]), key=lambda i: len(found[i]))
-                for k in range(0, len(order), 16):
-                    own = order[k : k + 16]
-                    chosen = model.predict([_described(found[i]) for i in own]) if model else [np.array([_mark(n) != 0 for n, _, _ in found[i]]) for i in own]
-                    for i, p in zip(own, chosen):
-                        texts[i] = "\n\n".join(text for (_, text, _), share in zip(found[i], p) if share >= 0.5)
+                own = [i for i in range(len(found)) if found[i]]
+                chosen = model.predict([found[i] for i in own]) if model else [np.array([_mark(n) != 0 for n, _, _ in found[i]]) for i in own]
+                for i, p in zip(own, chosen):
+                    texts[i] = "\n\n".join(text for (_, text, _), share in zip(found[i], p) if share >= 0.5)
                 yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kinds = dict(pages.dtypes)

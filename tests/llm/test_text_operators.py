@@ -1,8 +1,11 @@
 """Text operators against brute force on small rows. All texts, urls and keys are invented for the tests."""
 
+import os
 import random
 import re
+import resource
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -325,3 +328,33 @@ def test_a_short_host_is_not_cut_down_to_its_top_domain(spark):
     rules = spark.createDataFrame([("m.com/", "block")], "rule string, action string")
     got = {r.page_id: r.verdict for r in url_rules.judged_urls(spark.createDataFrame(pages, "page_id int, url string, html string"), rules).collect()}
     assert got == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
+def test_a_long_unspaced_text_is_read_in_bounded_stretches():
+    word = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(700_000)).encode()
+    parts = lattice_lm.stretches(word)
+    assert b"".join(parts) == word and max(map(len, parts)) <= lattice_lm.STRETCH
+    for part in parts[:100]:
+        part.decode()
+    assert lattice_lm.stretches(b"\x80" * 500)[0] == b"\x80" * (lattice_lm.STRETCH - 3)
+    lattice = lattice_lm.vocabulary_lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    begin = time.monotonic()
+    both = lattice.words([word, b"ab", word[: len(word) // 2]])
+    assert time.monotonic() - begin < 60
+    assert both[0] < both[2] < both[1] < 0
+
+
+def test_a_page_of_a_hundred_thousand_blocks_needs_little_time_and_memory():
+    blocks = [(("html", "body", "td"), f"cell {i} {i % 9}", 0.0) for i in range(100_000)]
+    before, begin = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss, time.monotonic()
+    long, short = page_text.BlockLabeller().predict([blocks, blocks[:5]])
+    assert len(long) == 100_000 and len(short) == 5
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 200 << 10  # KB
+    assert time.monotonic() - begin < 60
+
+
+def test_pages_read_side_by_side_are_judged_as_if_alone():
+    pages = [[(("html", "p"), f"words {i} {k}", 0.0) for k in range(n)] for i, n in enumerate((3, 900, 1, 40, 1500))]
+    model = page_text.BlockLabeller()
+    for page, together in zip(pages, model.predict(pages)):
+        assert together == pytest.approx(model.predict([page])[0], abs=1e-5)
