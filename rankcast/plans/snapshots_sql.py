@@ -169,3 +169,24 @@ SELECT season, segment, month, count(*) AS n_pairs,
             THEN covar_pop(rx, ry) / (stddev_pop(rx) * stddev_pop(ry)) END AS rho
 FROM averaged GROUP BY season, segment, month
 """
+
+PLAYER_STATUS_HISTORY_SQL = RECORDS_CTE_SQL + """
+, counted AS (
+    SELECT season, provider_player_id, fetched_at, pro_team, upper(injury_status) AS injury_status FROM records
+    QUALIFY row_number() OVER (PARTITION BY season, provider_player_id, fetched_at ORDER BY record_id DESC) = 1
+), changes AS (
+    SELECT *, row_number() OVER w = 1 OR pro_team IS DISTINCT FROM lag(pro_team) OVER w
+              OR injury_status IS DISTINCT FROM lag(injury_status) OVER w AS changed
+    FROM counted WINDOW w AS (PARTITION BY season, provider_player_id ORDER BY fetched_at)
+), numbered AS (
+    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY season, provider_player_id ORDER BY fetched_at) AS spell FROM changes
+), spells AS (
+    SELECT season, provider_player_id, min(fetched_at) AS valid_from, any_value(pro_team) AS pro_team,
+           any_value(injury_status) AS injury_status, count(*) AS n_records
+    FROM numbered GROUP BY season, provider_player_id, spell
+)
+SELECT season, provider_player_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY season, provider_player_id ORDER BY valid_from) AS valid_to,
+       pro_team, injury_status, n_records
+FROM spells
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankcast.operators import cleaning
+from rankcast.operators import cleaning, spells
 from rankcast.plans import snapshots as snapshot_jobs
 from rankcast.session import is_directory, path_exists, work_path
 from rankcast.sources import tables
@@ -166,6 +166,53 @@ def stream_projected_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live_ranking(spark, data_dir, "projected")
 
 
+# ---------------------------------------------------------------------------- status history
+
+STATUS_KEY = ["season", "provider_player_id"]
+STATUS = ["pro_team", "injury_status"]
+STATUS_PARTITIONS = ["season", "fetch_day"]
+STATUS_RECORDS = "season int, provider_player_id bigint, fetched_at timestamp, record_id bigint, pro_team string, injury_status string, fetch_day date"
+DAY_SPELLS = "season int, provider_player_id bigint, fetch_day date, valid_from timestamp, pro_team string, injury_status string, n_records bigint"
+
+
+def maintain_status_days(spark: SparkSession, data_dir: str, max_files: int | None = None) -> str:
+    """Keep each player's team and injury status up to date, day by day.
+
+    ``records`` holds one record per player and fetch, the one with the largest id, and ``days`` the spells within each day. A batch
+    rewrites only the days that its records were fetched on, so a late record corrects its own day. Both tables switch to a batch together.
+    Returns the folder that holds them.
+    """
+    root = work_path(spark, "status-history", data_dir)
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        newest = versions.newest_batch(spark, root)
+        if newest is not None and newest[0] >= batch_id:
+            return  # replayed after its switch
+        schema = T.StructType.fromDDL(STATUS_RECORDS)
+        new = cleaning.valid_snapshots(batch, False).withColumns({"injury_status": F.upper("injury_status"), "fetch_day": F.to_date("fetched_at")}).select(*schema.names)
+        touched = new.select(*STATUS_PARTITIONS).distinct().persist()
+        known = versions.read_current(spark, root, "records", schema, STATUS_PARTITIONS).join(touched, STATUS_PARTITIONS, "left_semi")
+        last = F.max(F.struct("record_id", *STATUS)).alias("_r")
+        records = known.unionByName(new).groupBy(*STATUS_KEY, "fetch_day", "fetched_at").agg(last).select(*STATUS_KEY, "fetch_day", "fetched_at", "_r.*").persist()
+        single = records.select(*STATUS_KEY, "fetch_day", F.col("fetched_at").alias("valid_from"), *STATUS, F.lit(1).cast("long").alias("n_records"))
+        versions.publish(spark, root, batch_id, {"records": records, "days": spells.merged_spells(single, [*STATUS_KEY, "fetch_day"], STATUS)}, touched)
+        records.unpersist()
+        touched.unpersist()
+
+    _run(record_stream(spark, data_dir, max_files).writeStream.foreachBatch(correct).option("checkpointLocation", f"{root}/_ck").trigger(availableNow=True).start())
+    return root
+
+
+def player_status_history(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Since when and until when each player had which team and injury status, season by season.
+
+    Spells of neighbouring days with the same status are one."""
+    root = maintain_status_days(spark, data_dir, max_files)
+    days = versions.read_current(spark, root, "days", T.StructType.fromDDL(DAY_SPELLS), STATUS_PARTITIONS)
+    history = spells.with_ends(spells.merged_spells(days, STATUS_KEY, STATUS), STATUS_KEY)
+    return history.select(*STATUS_KEY, "valid_from", "valid_to", *STATUS, "n_records")
+
+
 # ---------------------------------------------------------------------------- daily volume
 
 

@@ -135,3 +135,29 @@ def test_a_batch_stopped_during_its_write_is_made_up_for(spark, sf0001, monkeypa
     assert rows(versions.read_current(spark, root, "state", feeds.RECORDS, feeds.STATE_PARTITIONS).toPandas()) == before
     assert rows(feeds.stream_snapshot_latest(spark, d).toPandas()) == rows(snapshots.latest_snapshot_per_player(spark, sf0001).toPandas())
     assert rows(feeds.stream_final_ranking(spark, d).toPandas()) == rows(snapshots.final_ranking(spark, d).toPandas())
+
+
+def test_late_records_correct_the_status_history(spark, tmp_path):
+    landing = tmp_path / "feed" / "free_agent_snapshots.parquet"
+    landing.mkdir(parents=True)
+
+    def land(name, *records):
+        rows_ = [
+            (i, 1, 2024, f"2024-09-{day:02d} 12:00:00", f"2024-09-{came:02d} 13:00:00", 7, "Abe B", "QB", team, status)
+            for i, day, came, team, status in records
+        ]
+        cols = "record_id, league_id, season, fetched_at, ingested_at, provider_player_id, player_name, position, pro_team, injury_status"
+        df = spark.createDataFrame(rows_, cols.replace(" ", "").split(","))
+        df = df.selectExpr(*[f"cast({f.name} as {f.dataType.simpleString()}) {f.name}" if f.name in df.columns else f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in feeds.RECORDS])
+        _land(df, str(landing), name)
+
+    def history():
+        found = feeds.player_status_history(spark, str(tmp_path / "feed")).orderBy("valid_from").collect()
+        return [(r.valid_from.day, r.valid_to and r.valid_to.day, r.pro_team, r.injury_status, r.n_records) for r in found]
+
+    land("a.parquet", (1, 1, 1, "X", "active"), (2, 2, 2, "X", "ACTIVE"), (4, 4, 4, "X", "Active"), (5, 5, 5, None, None))
+    assert history() == [(1, 5, "X", "ACTIVE", 3), (5, None, None, None, 1)]
+    # A record of the third arrives late, one of the second is superseded, and one is delivered again.
+    land("b.parquet", (3, 3, 6, "X", "OUT"), (6, 2, 6, "X", "out"), (5, 5, 5, None, None))
+    assert history() == [(1, 2, "X", "ACTIVE", 1), (2, 4, "X", "OUT", 2), (4, 5, "X", "ACTIVE", 1), (5, None, None, None, 1)]
+    assert history()[0] == (1, 2, "X", "ACTIVE", 1)
