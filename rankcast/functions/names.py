@@ -58,3 +58,14 @@ def normal_name(c: Column | str) -> Column:
     s = F.trim(F.regexp_replace(s, r"\s+", " "))
     s = F.regexp_replace(s, r"\s+(" + "|".join(NAME_SUFFIXES) + r")$", "")
     return F.trim(F.regexp_replace(s, r"\s+", " "))
+
+
+def shortened(c: Column, letters: int) -> Column:
+    """All texts that remain of ``c`` when up to ``letters`` characters are left out, once each.
+
+    Texts that are ``letters`` edits apart or fewer have one of these in common."""
+    out = F.array(c)
+    for _ in range(letters):
+        less = lambda t: F.transform(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))), lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))
+        out = F.array_distinct(F.concat(out, F.flatten(F.transform(out, less))))
+    return out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rankcast.plans.lists_sql import NORMAL_NAME
 from rankcast.plans.panel_sql import WITH_PANEL
 from rankcast.plans.snapshots_sql import RECORDS_CTE_SQL
 
@@ -50,3 +51,29 @@ SELECT l.player_id, l.panel_name, x.provider_name, lower(l.panel_name) = lower(x
 FROM latest_name l JOIN player_xref x ON x.player_id = l.player_id
 WHERE x.provider_name IS NOT NULL AND x.provider_name <> l.panel_name
 """
+
+SUGGEST_PLAYER_LINKS_SQL = (
+    WITH_PANEL
+    + ", "
+    + RECORDS_CTE_SQL.replace("WITH records AS", "records AS", 1)
+    + """
+, linked AS (SELECT player_id, provider_player_id FROM player_xref WHERE provider_player_id IS NOT NULL),
+latest_name AS (
+    SELECT player_id, player_name AS panel_name, CASE position WHEN 'FB' THEN 'RB' ELSE position END AS position FROM panel
+    QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY season DESC, season_type = 'REG' DESC) = 1
+), ours AS (
+    SELECT *, """ + NORMAL_NAME.format(c="panel_name") + """ AS own_form FROM latest_name
+    WHERE player_id NOT IN (SELECT player_id FROM linked)
+), theirs AS (
+    SELECT provider_player_id, player_name AS provider_name, position AS provider_position, """ + NORMAL_NAME.format(c="player_name") + """ AS form
+    FROM records WHERE position IN ('QB', 'RB', 'WR', 'TE') AND provider_player_id NOT IN (SELECT provider_player_id FROM linked)
+    QUALIFY row_number() OVER (PARTITION BY provider_player_id ORDER BY fetched_at DESC, record_id DESC) = 1
+), near AS (
+    SELECT *, levenshtein(own_form, form)::INT AS distance FROM ours JOIN theirs ON position = provider_position
+    WHERE own_form <> '' AND form <> '' AND levenshtein(own_form, form) <= 2
+)
+SELECT player_id, provider_player_id, panel_name, provider_name, position, distance FROM near a
+WHERE NOT EXISTS (SELECT 1 FROM near b WHERE b.player_id = a.player_id AND b.provider_player_id <> a.provider_player_id AND b.distance <= a.distance)
+  AND NOT EXISTS (SELECT 1 FROM near b WHERE b.provider_player_id = a.provider_player_id AND b.player_id <> a.player_id AND b.distance <= a.distance)
+"""
+)

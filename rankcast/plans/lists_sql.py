@@ -213,15 +213,15 @@ FROM flagged GROUP BY run, segment, kind
 
 # Normal form: accents stripped, lower case, . ' and right single quote removed, hyphens as
 # spaces, white space collapsed, a trailing jr/sr/ii/iii/iv word dropped.
-_NORMAL = r"""trim(regexp_replace(regexp_replace(trim(regexp_replace(replace(regexp_replace(lower(strip_accents({c})), '[.''’]', '', 'g'), '-', ' '), '\s+', ' ', 'g')), '\s+(jr|sr|ii|iii|iv)$', ''), '\s+', ' ', 'g'))"""
+NORMAL_NAME = r"""trim(regexp_replace(regexp_replace(trim(regexp_replace(replace(regexp_replace(lower(strip_accents({c})), '[.''’]', '', 'g'), '-', ' '), '\s+', ' ', 'g')), '\s+(jr|sr|ii|iii|iv)$', ''), '\s+', ' ', 'g'))"""
 
 NORMALIZED_NAME_MATCHES_SQL = LINES_CTE_SQL + """
 , fin AS (SELECT DISTINCT run, segment, player_name FROM scanned WHERE kind = 'final'),
 missing AS (
-    SELECT s.run, s.segment, s.rank, s.player_name, """ + _NORMAL.format(c="s.player_name") + """ AS norm
+    SELECT s.run, s.segment, s.rank, s.player_name, """ + NORMAL_NAME.format(c="s.player_name") + """ AS norm
     FROM scanned s WHERE s.kind = 'model'
       AND NOT EXISTS (SELECT 1 FROM fin f WHERE f.run = s.run AND f.segment = s.segment AND f.player_name = s.player_name)
-), nf AS (SELECT run, segment, player_name AS final_name, """ + _NORMAL.format(c="player_name") + """ AS norm FROM fin)
+), nf AS (SELECT run, segment, player_name AS final_name, """ + NORMAL_NAME.format(c="player_name") + """ AS norm FROM fin)
 SELECT m.run, m.segment, m.rank, m.player_name, count(DISTINCT nf.final_name) AS n_candidates,
        CASE WHEN count(DISTINCT nf.final_name) = 1 THEN min(nf.final_name) END AS matched_name
 FROM missing m LEFT JOIN nf ON nf.run = m.run AND nf.segment = m.segment AND nf.norm = m.norm
