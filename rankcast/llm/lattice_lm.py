@@ -49,26 +49,32 @@ class Lattice:
     """Pieces with natural log probabilities; every single byte is a piece, so each word has a path."""
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray):
-        hashes = np.zeros(len(pieces), np.uint64)
+        self.pieces, self.scores = pieces, np.asarray(scores, float)
+        begun: dict[int, int] = {}  # the piece with the hash, -1 for the mere beginning of one
         for i, piece in enumerate(pieces):
             h = 0
             for b in piece:
                 h = (h * int(_STEP) + int(_BYTE[b])) & 0xFFFFFFFFFFFFFFFF
-            hashes[i] = h
+                begun.setdefault(h, -1)
+            begun[h] = i
+        hashes = np.array(list(begun), np.uint64)
         order = np.argsort(hashes)
-        self.pieces, self.scores, self.hashes = [pieces[i] for i in order], np.asarray(scores, float)[order], hashes[order]
-        self.longest = max(map(len, pieces))
+        self.hashes, self.at = hashes[order], np.array(list(begun.values()))[order]
 
     def _arcs(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Arcs of equally long words, by their beginning: (from, to, rows that have the arc, its piece)."""
         for i in range(words.shape[1]):
-            h = np.zeros(len(words), np.uint64)
-            for j in range(i + 1, min(words.shape[1], i + self.longest) + 1):
-                h = h * _STEP + _BYTE[words[:, j - 1]]
+            h, rows = np.zeros(len(words), np.uint64), np.arange(len(words))
+            for j in range(i + 1, words.shape[1] + 1):
+                h = h * _STEP + _BYTE[words[rows, j - 1]]
                 at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
-                rows = np.flatnonzero(self.hashes[at] == h)
-                if len(rows):
-                    yield i, j, rows, at[rows]
+                on = self.hashes[at] == h  # rows where a piece may still end
+                h, rows, at = h[on], rows[on], self.at[at[on]]
+                if not len(rows):
+                    break
+                whole = at >= 0
+                if whole.any():
+                    yield i, j, rows[whole], at[whole]
 
     def forward(self, words: np.ndarray, expected: np.ndarray | None = None) -> np.ndarray:
         """Log probability of each row of ``words`` (bytes), summed over all segmentations.
@@ -95,7 +101,7 @@ class Lattice:
 
         Writing without spaces makes words of many thousand bytes. Every segmentation is cut between their ``stretches``, so all
         stretches of all words are read side by side."""
-        parts = [stretches(b" " + word) for word in words]
+        parts = [[b" " + word] if len(word) < STRETCH else stretches(b" " + word) for word in words]
         owner, flat = np.repeat(np.arange(len(words)), [len(p) for p in parts]), [part for p in parts for part in p]
         out, sizes = np.zeros(len(flat)), np.array([len(part) for part in flat], np.int64)
         for n in np.unique(sizes):
