@@ -10,6 +10,8 @@ run continues from the checkpoint.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,8 @@ PLAYER_KEY = snapshot_jobs.PLAYER_KEY
 STATE_PARTITIONS = ["season", "league_id"]
 #: The live rankings and the points that order them.
 RANKED_BY = {"final": "total_points", "projected": "projected_total_points"}
+#: Parts that a micro-batch's shuffles begin with; small ones are joined.
+SPLITS = 1000
 
 
 def record_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -39,6 +43,17 @@ def record_stream(spark: SparkSession, data_dir: str, max_files: int | None = No
     return reader.option("pathGlobFilter", "free_agent_snapshots.parquet").parquet(data_dir.rstrip("/") + "/")
 
 
+def split_by_size(batch: DataFrame) -> SparkSession:
+    """The session of a micro-batch, set to split its shuffles by their size.
+
+    Spark turns adaptive execution off for streams, which would leave a fixed number of tasks whose share grows with the batch.
+    The session belongs to the stream, so nothing else is affected."""
+    session = batch.sparkSession
+    session.conf.set("spark.sql.adaptive.enabled", "true")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(SPLITS))
+    return session
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -88,45 +103,29 @@ def ingest_provider_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def maintain_current_state(spark: SparkSession, data_dir: str) -> str:
     """Keep the current record per (league, season, player) and both live rankings up to date.
 
-    The stream drops invalid records and redelivered record_ids (state without a time limit,
-    one entry per record id), then keeps the latest record per player key in a streaming
-    ``max_by`` aggregation ordered by (fetched_at, record_id) - so a late but newer record
-    replaces the older one and a late older record changes nothing. Each micro-batch upserts
-    the changed keys and re-ranks only the (season, league) partitions it touched. The state and
+    Each micro-batch is merged into the stored state: of a player's stored record and the new ones, the latest by (fetched_at, record_id)
+    stays. So a late but newer record replaces the older one, a late older record changes nothing, and neither does a redelivered
+    record_id, as it is no newer than itself. The stored table is the only state; it has no time limit and takes no executor memory between batches.
+    Only the (season, league) partitions that a batch touched are written and ranked anew. The state and
     both rankings are switched to a batch together, once all of them are written, so a batch that was stopped
     is replayed without loss. Returns the folder holding ``state``, ``final`` and ``projected``.
     """
     root = work_path(spark, "live-state", data_dir)
-    raw = record_stream(spark, data_dir)
-    bad = None
-    for _, cond in cleaning.snapshot_rules():
-        bad = cleaning.fails(cond) if bad is None else (bad | cleaning.fails(cond))
-    valid = raw.filter(~bad).dropDuplicates(["record_id"])
-    valid = cleaning.nan_to_null(valid, ["projected_total_points", "total_points"])
-    valid = valid.withColumn("player_name", F.regexp_replace("player_name", r"^\s+|\s+$", ""))
-    payload = [c for c in RECORDS.names if c not in PLAYER_KEY]
-    latest = valid.groupBy(*PLAYER_KEY).agg(
-        F.max_by(F.struct(*payload), F.struct("fetched_at", "record_id")).alias("_r")
-    ).select(*PLAYER_KEY, *[F.col(f"_r.{c}").alias(c) for c in payload])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         newest = versions.newest_batch(spark, root)
         if newest is not None and newest[0] >= batch_id:
             return  # replayed after its switch
-        changes = batch.select(*RECORDS.names).persist()
-        touched = changes.select(*STATE_PARTITIONS).distinct()
-        current = versions.read_current(spark, root, "state", RECORDS, STATE_PARTITIONS).join(touched, STATE_PARTITIONS, "left_semi")
-        merged = current.join(changes.select(*PLAYER_KEY), PLAYER_KEY, "left_anti").unionByName(changes).persist()
-        rankings = {name: snapshot_jobs.rank_players(merged, points) for name, points in RANKED_BY.items()}
-        versions.publish(spark, root, batch_id, {"state": merged, **rankings}, touched)
-        merged.unpersist()
-        changes.unpersist()
-
-    q = (
-        latest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{root}/_ck")
-        .trigger(availableNow=True).start()
-    )
-    _run(q)
+        session = split_by_size(batch)
+        new = cleaning.valid_snapshots(batch, False).select(*RECORDS.names)
+        touched = batch.select(*STATE_PARTITIONS).distinct().persist()
+        current = versions.read_current(session, root, "state", RECORDS, STATE_PARTITIONS).join(touched, STATE_PARTITIONS, "left_semi")
+        merged = snapshot_jobs.latest_records(new.unionByName(current))
+        rankings = {name: partial(snapshot_jobs.rank_players, points=points) for name, points in RANKED_BY.items()}
+        versions.publish(session, root, batch_id, {"state": merged}, touched, rankings)
+        touched.unpersist()
+
+    _run(record_stream(spark, data_dir).writeStream.foreachBatch(upsert).option("checkpointLocation", f"{root}/_ck").trigger(availableNow=True).start())
     return root
 
 

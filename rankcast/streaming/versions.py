@@ -9,6 +9,7 @@ own. A batch whose list is complete is not applied again. Nothing is overwritten
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,15 @@ def switch(spark: SparkSession, root: str, batch_id: int, version: str, changed:
     listed.coalesce(1).write.parquet(f"{root}/current/batch-{batch_id}-{uuid.uuid4().hex[:8]}")
 
 
-def publish(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame], changed: DataFrame) -> None:
-    """Replace the ``changed`` partitions of all ``tables`` at once. ``changed`` has one row for each partition; each table's rows lie in them."""
-    version = f"{batch_id}-{uuid.uuid4().hex[:8]}"
+def publish(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame], changed: DataFrame, derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+    """Replace the ``changed`` partitions of all ``tables`` at once. ``changed`` has one row for each partition; each table's rows lie in them.
+
+    ``derived`` tables are made from the first one as it was just stored, partition by partition, so that it is neither computed again nor kept in memory."""
+    version, parts = f"{batch_id}-{uuid.uuid4().hex[:8]}", changed.columns
     for name, rows in tables.items():
-        rows.hint("rebalance", *changed.columns).write.partitionBy(*changed.columns).parquet(f"{root}/{name}/version={version}")
+        rows.hint("rebalance", *parts).write.partitionBy(*parts).parquet(f"{root}/{name}/version={version}")
+    for name, make in (derived or {}).items():
+        first, rows = next(iter(tables.items()))
+        stored = spark.read.schema(rows.schema).parquet(f"{root}/{first}/version={version}")
+        make(stored.repartition(*parts)).write.partitionBy(*parts).parquet(f"{root}/{name}/version={version}")
     switch(spark, root, batch_id, version, changed)

@@ -39,6 +39,13 @@ def test_stream_state_restarts_without_double_counting(spark, sf0001):
     assert rows(feeds.stream_final_ranking(spark, feed).toPandas()) == rows(snapshots.final_ranking(spark, feed).toPandas())
 
 
+def test_live_rankings_keep_no_state_on_executors(spark, sf0001):
+    """The stored table is the only state, and a batch's shuffles are split by size."""
+    feed = _copy_feed(sf0001)
+    assert rows(feeds.stream_projected_ranking(spark, feed).toPandas())
+    assert not os.path.exists(feeds.work_path(spark, "live-state", feed).removeprefix("file:") + "/_ck/state")
+
+
 def test_ingest_is_exactly_once(spark, sf0001):
     feed = _copy_feed(sf0001)
     a = feeds.ingest_provider_snapshots(spark, feed).count()
