@@ -29,6 +29,8 @@ STATE_PARTITIONS = ["season", "league_id"]
 RANKED_BY = {"final": "total_points", "projected": "projected_total_points"}
 #: Parts that a micro-batch's shuffles begin with; small ones are joined.
 SPLITS = 1000
+#: Rows that one task takes at most, about.
+SHARE = 1_000_000
 
 
 def record_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -78,12 +80,18 @@ def ingest_provider_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = tagged.filter(F.col("_reason").isNotNull()).select("record_id", F.col("_reason").alias("reason"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("arrival_date", F.to_date("ingested_at")).dropDuplicates(["record_id"])
+        session = split_by_size(batch)
+        new = batch.withColumn("arrival_date", F.to_date("ingested_at"))
         if path_exists(spark, f"{root}/records"):
-            landed = spark.read.schema("record_id bigint, season int, arrival_date date, batch_id bigint").parquet(f"{root}/records")
+            landed = session.read.schema("record_id bigint, season int, arrival_date date, batch_id bigint").parquet(f"{root}/records")
             landed = landed.filter(F.col("batch_id") != batch_id).join(new.select("arrival_date").distinct(), "arrival_date", "left_semi")
             new = new.join(landed.select("record_id"), "record_id", "left_anti")
-        new.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "season", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        # Copies of a record arrive on one day, so a day's rows are compared where they are written. Large days take several tasks.
+        day = ["season", "arrival_date"]
+        sizes = new.groupBy(F.struct(*day).alias("_day")).agg(F.ceil(F.count("*") / SHARE).alias("_tasks"))
+        new = new.join(F.broadcast(sizes), F.struct(*day).eqNullSafe(F.col("_day"))).withColumn("_task", F.pmod("record_id", "_tasks")).drop("_day", "_tasks")
+        new = new.repartition(*day, "_task").dropDuplicates([*day, "_task", "record_id"]).drop("_task")
+        new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "season", "arrival_date", "batch_id"
         ).parquet(f"{root}/records")
 

@@ -168,3 +168,19 @@ def test_late_records_correct_the_status_history(spark, tmp_path):
     land("b.parquet", (3, 3, 6, "X", "OUT"), (6, 2, 6, "X", "out"), (5, 5, 5, None, None))
     assert history() == [(1, 2, "X", "ACTIVE", 1), (2, 4, "X", "OUT", 2), (4, 5, "X", "ACTIVE", 1), (5, None, None, None, 1)]
     assert history()[0] == (1, 2, "X", "ACTIVE", 1)
+
+
+def test_large_days_are_landed_by_several_tasks(spark, tmp_path, monkeypatch):
+    """200 made-up records of one day, each delivered twice, land once and in more than one file."""
+    monkeypatch.setattr(feeds, "SHARE", 20)
+    made = {"record_id": "id % 200", "provider_player_id": "id % 200", "player_name": "'Abe B'", "position": "'QB'", "season": "2024"}
+    made |= {c: "timestamp '2024-09-01 12:00:00'" for c in ("fetched_at", "ingested_at")}
+    rows_ = spark.range(400).selectExpr(*[f"cast({made.get(f.name, 'null')} as {f.dataType.simpleString()}) {f.name}" for f in feeds.RECORDS])
+    rows_.coalesce(1).write.parquet(str(tmp_path / "free_agent_snapshots.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        landed = feeds.ingest_provider_snapshots(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r[0] for r in landed.select("record_id").collect()) == list(range(200))
+    assert len(landed.inputFiles()) > 1
