@@ -56,6 +56,12 @@ def split_by_size(batch: DataFrame) -> SparkSession:
     return session
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` over as many tasks as their number asks for, so that a task's memory doesn't grow with a stored table."""
+    parts = rows.count() // SHARE + 1
+    return rows.repartition(max(parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys) if parts > 1 else rows
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -247,13 +253,15 @@ def stream_daily_fetch_volume(spark: SparkSession, data_dir: str, grace_hours: i
 
     def emit(days: DataFrame) -> None:
         staged = spark.read.parquet(f"{root}/staging").join(days, "fetch_day", "left_semi")
-        agg = staged.groupBy("league_id", "fetch_day").agg(
-            F.count_distinct("record_id").alias("n_records"), F.count_distinct("provider_player_id").alias("n_players")
-        )
+        player = ["league_id", "fetch_day", "provider_player_id"]  # all copies of a record are of one player
+        records = spread(staged.select(*player, "record_id"), *player).distinct()
+        players = records.groupBy(*player).agg(F.count("record_id").alias("n"))
+        agg = players.groupBy("league_id", "fetch_day").agg(F.sum("n").alias("n_records"), F.count("provider_player_id").alias("n_players"))
         agg.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fetch_day").parquet(f"{root}/out")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        split_by_size(batch)
+        batch.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "fetch_day").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("fetch_day", "batch_id").parquet(f"{root}/staging")
         staged = spark.read.parquet(f"{root}/staging")

@@ -184,3 +184,10 @@ def test_large_days_are_landed_by_several_tasks(spark, tmp_path, monkeypatch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(r[0] for r in landed.select("record_id").collect()) == list(range(200))
     assert len(landed.inputFiles()) > 1
+
+
+def test_tasks_grow_in_number_with_the_stored_rows(spark, monkeypatch):
+    rows_ = spark.range(1000).selectExpr("id % 50 k")
+    assert feeds.spread(rows_, "k").rdd.getNumPartitions() == rows_.rdd.getNumPartitions()
+    monkeypatch.setattr(feeds, "SHARE", 100)
+    assert feeds.spread(rows_, "k").rdd.getNumPartitions() == 11
