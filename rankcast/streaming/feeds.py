@@ -201,14 +201,14 @@ def maintain_status_days(spark: SparkSession, data_dir: str, max_files: int | No
         newest = versions.newest_batch(spark, root)
         if newest is not None and newest[0] >= batch_id:
             return  # replayed after its switch
-        schema = T.StructType.fromDDL(STATUS_RECORDS)
+        session, schema = split_by_size(batch), T.StructType.fromDDL(STATUS_RECORDS)
         new = cleaning.valid_snapshots(batch, False).withColumns({"injury_status": F.upper("injury_status"), "fetch_day": F.to_date("fetched_at")}).select(*schema.names)
         touched = new.select(*STATUS_PARTITIONS).distinct().persist()
-        known = versions.read_current(spark, root, "records", schema, STATUS_PARTITIONS).join(touched, STATUS_PARTITIONS, "left_semi")
+        known = versions.read_current(session, root, "records", schema, STATUS_PARTITIONS).join(touched, STATUS_PARTITIONS, "left_semi")
         last = F.max(F.struct("record_id", *STATUS)).alias("_r")
         records = known.unionByName(new).groupBy(*STATUS_KEY, "fetch_day", "fetched_at").agg(last).select(*STATUS_KEY, "fetch_day", "fetched_at", "_r.*").persist()
         single = records.select(*STATUS_KEY, "fetch_day", F.col("fetched_at").alias("valid_from"), *STATUS, F.lit(1).cast("long").alias("n_records"))
-        versions.publish(spark, root, batch_id, {"records": records, "days": spells.merged_spells(single, [*STATUS_KEY, "fetch_day"], STATUS)}, touched)
+        versions.publish(session, root, batch_id, {"records": records, "days": spells.merged_spells(single, [*STATUS_KEY, "fetch_day"], STATUS)}, touched)
         records.unpersist()
         touched.unpersist()
 
@@ -222,7 +222,7 @@ def player_status_history(spark: SparkSession, data_dir: str, max_files: int | N
     Spells of neighbouring days with the same status are one."""
     root = maintain_status_days(spark, data_dir, max_files)
     days = versions.read_current(spark, root, "days", T.StructType.fromDDL(DAY_SPELLS), STATUS_PARTITIONS)
-    history = spells.with_ends(spells.merged_spells(days, STATUS_KEY, STATUS), STATUS_KEY)
+    history = spells.with_ends(spells.merged_spells(spread(days, *STATUS_KEY), STATUS_KEY, STATUS), STATUS_KEY)
     return history.select(*STATUS_KEY, "valid_from", "valid_to", *STATUS, "n_records")
 
 
