@@ -22,7 +22,7 @@ CELLS = 1 << 18
 def summed_arrays(df: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, kind: type, mergers: int = 8) -> np.ndarray:
     """The sum of one array a task, ``of_task`` of the rows that it reads.
 
-    ``mergers`` tasks add the arrays up as they stream in, so the driver receives that many at most.
+    ``mergers`` tasks add the arrays up as they stream in, and one task adds up theirs, so the driver receives a single array.
     """
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,8 +35,9 @@ def summed_arrays(df: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], n
                 total += np.frombuffer(part.as_py(), kind)
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["part"])
 
-    parts = df.mapInArrow(own, "part binary").repartition(mergers).mapInArrow(add, "part binary").collect()
-    return np.sum([np.zeros(size, kind), *(np.frombuffer(r.part, kind) for r in parts)], axis=0)
+    parts = df.mapInArrow(own, "part binary").repartition(mergers).mapInArrow(add, "part binary")
+    total = parts.repartition(1).mapInArrow(add, "part binary").collect()
+    return np.frombuffer(total[0].part, kind).copy() if total else np.zeros(size, kind)
 
 
 class HashFilter:
@@ -63,8 +64,9 @@ class HashFilter:
                     np.bitwise_or.at(seen, at >> 3, (1 << (at & 7)).astype(np.uint8))
             yield pa.record_batch([pa.array([seen.tobytes()], pa.binary())], ["bits"])
 
-        parts = df.select(column).mapInArrow(mark, "bits binary").repartition(4).mapInArrow(mark, "bits binary").collect()
-        return cls(np.bitwise_or.reduce([np.zeros(1 << cls.BITS >> 3, np.uint8), *(np.frombuffer(r.bits, np.uint8) for r in parts)]).tobytes())
+        parts = df.select(column).mapInArrow(mark, "bits binary").repartition(4).mapInArrow(mark, "bits binary")
+        whole = parts.repartition(1).mapInArrow(mark, "bits binary").collect()  # the driver receives one bitmap
+        return cls(whole[0].bits if whole else bytes(1 << cls.BITS >> 3))
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         at = hashes.astype(np.int64) & ((1 << self.BITS) - 1)

@@ -228,7 +228,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     full = every.filter("doc_id is not null and n_shingles > 0")
     copies = full.groupBy("digest").agg(F.min("doc_id").alias("a")).join(full.select("digest", "doc_id"), "digest").select("a", F.col("doc_id").alias("b"))
     copies = checkpointed(copies.filter("a < b"))
-    firsts = full.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
+    # Every later step reads these sets, so copies are sorted out once.
+    firsts = stored(full.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti").drop("digest"), "distinct-profiles")
 
     proposed = firsts.select("doc_id", F.posexplode("least"))
     centres = proposed.groupBy("pos", "col").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1").drop("n")

@@ -358,3 +358,14 @@ def test_pages_read_side_by_side_are_judged_as_if_alone():
     model = page_text.BlockLabeller()
     for page, together in zip(pages, model.predict(pages)):
         assert together == pytest.approx(model.predict([page])[0], abs=1e-5)
+
+
+def test_copies_are_sorted_out_once_for_all_steps_that_compare_sets(spark, monkeypatch, capsys):
+    read, verified = [], near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, profiles, *rest: read.append(profiles) or verified(pairs, profiles, *rest))
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "u v w x y z")], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()} == {(1, 1), (2, 1), (3, 3)}
+    capsys.readouterr()
+    for profiles in read:
+        profiles.explain()
+    assert read and "Join" not in capsys.readouterr().out
