@@ -3,6 +3,8 @@ feed health."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,16 +52,18 @@ def preseason_cutoff() -> Column:
     return F.make_timestamp(F.col("season"), F.lit(9), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
 
 
-def rank_players(current: DataFrame, points: str) -> DataFrame:
+def rank_players(current: DataFrame, points: str, parts: Sequence[str] = ()) -> DataFrame:
     """Rank the four positions' players per league, season and position by ``points``
-    descending, nulls last, ties by provider id."""
+    descending, nulls last, ties by provider id.
+
+    ``parts`` are columns that a league's season has one value of. They are kept, and rows already dealt out by them stay where they are."""
     rows = current.filter(F.col("position").isin(*SEGMENTS)).select(
-        "league_id", "season", F.col("position").alias("segment"), "provider_player_id", "player_name",
+        *parts, "league_id", "season", F.col("position").alias("segment"), "provider_player_id", "player_name",
         F.col(points).alias("fantasy_pts"),
     )
     order = [F.col("fantasy_pts").desc_nulls_last(), F.col("provider_player_id").asc()]
-    ranked = ranking.ordinal_rank(rows, RANK_GROUP, order, method="window")
-    return ranked.select("league_id", "season", "segment", "rank", "provider_player_id", "player_name", "fantasy_pts")
+    ranked = ranking.ordinal_rank(rows, [*parts, *RANK_GROUP], order, method="window")
+    return ranked.select("league_id", "season", "segment", "rank", "provider_player_id", "player_name", "fantasy_pts", *parts)
 
 
 def rank_projected(spark: SparkSession, data_dir: str, as_of: Column | None = None) -> DataFrame:

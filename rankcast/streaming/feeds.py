@@ -24,7 +24,9 @@ from rankcast.streaming import versions
 
 RECORDS = tables.FREE_AGENT_SNAPSHOTS
 PLAYER_KEY = snapshot_jobs.PLAYER_KEY
-STATE_PARTITIONS = ["season", "league_id"]
+#: Parts of the stored state. Their number is fixed, as a folder for each league and season would mean very many small files.
+STATE_PARTS = 64
+STATE_PARTITIONS = ["part"]
 #: The live rankings and the points that order them.
 RANKED_BY = {"final": "total_points", "projected": "projected_total_points"}
 #: Parts that a micro-batch's shuffles begin with; small ones are joined.
@@ -114,13 +116,23 @@ def ingest_provider_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------- current state
 
 
+def in_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``part`` of the stored state that their league and season belong to."""
+    return rows.withColumn("part", F.pmod(F.xxhash64("season", "league_id"), F.lit(STATE_PARTS)).cast("int"))
+
+
+def read_state(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """A table of the stored state with its ``part``."""
+    return versions.read_current(spark, root, name, T.StructType([*schema, T.StructField("part", T.IntegerType())]), STATE_PARTITIONS)
+
+
 def maintain_current_state(spark: SparkSession, data_dir: str) -> str:
     """Keep the current record per (league, season, player) and both live rankings up to date.
 
     Each micro-batch is merged into the stored state: of a player's stored record and the new ones, the latest by (fetched_at, record_id)
     stays. So a late but newer record replaces the older one, a late older record changes nothing, and neither does a redelivered
     record_id, as it is no newer than itself. The stored table is the only state; it has no time limit and takes no executor memory between batches.
-    Only the (season, league) partitions that a batch touched are written and ranked anew. The state and
+    Leagues and seasons are dealt over a fixed number of parts, and only the parts that a batch touched are written and ranked anew. The state and
     both rankings are switched to a batch together, once all of them are written, so a batch that was stopped
     is replayed without loss. Returns the folder holding ``state``, ``final`` and ``projected``.
     """
@@ -132,10 +144,10 @@ def maintain_current_state(spark: SparkSession, data_dir: str) -> str:
             return  # replayed after its switch
         session = split_by_size(batch)
         new = cleaning.valid_snapshots(batch, False).select(*RECORDS.names)
-        touched = batch.select(*STATE_PARTITIONS).distinct().persist()
-        current = versions.read_current(session, root, "state", RECORDS, STATE_PARTITIONS).join(touched, STATE_PARTITIONS, "left_semi")
-        merged = snapshot_jobs.latest_records(new.unionByName(current))
-        rankings = {name: partial(snapshot_jobs.rank_players, points=points) for name, points in RANKED_BY.items()}
+        touched = in_parts(batch).select(*STATE_PARTITIONS).distinct().persist()
+        current = read_state(session, root, "state", RECORDS).join(touched, STATE_PARTITIONS, "left_semi").select(*RECORDS.names)
+        merged = in_parts(snapshot_jobs.latest_records(new.unionByName(current)))
+        rankings = {name: partial(snapshot_jobs.rank_players, points=points, parts=STATE_PARTITIONS) for name, points in RANKED_BY.items()}
         versions.publish(session, root, batch_id, {"state": merged}, touched, rankings)
         touched.unpersist()
 

@@ -27,7 +27,9 @@ def newest_batch(spark: SparkSession, root: str) -> tuple[int, str] | None:
 
 
 def read_current(spark: SparkSession, root: str, table: str, schema: T.StructType, parts: list[str]) -> DataFrame:
-    """The rows of ``table`` as of the newest complete batch. ``parts`` are the columns it is partitioned by."""
+    """The rows of ``table`` as of the newest complete batch. ``parts`` are the columns it is partitioned by.
+
+    Those that ``schema`` lacks are whole numbers, and are left out."""
     newest = newest_batch(spark, root)
     if newest is None:
         return spark.createDataFrame([], schema)
@@ -35,7 +37,8 @@ def read_current(spark: SparkSession, root: str, table: str, schema: T.StructTyp
     paths = [f"{root}/{table}/version={r.version}" for r in listed.select("version").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(T.StructType([*schema, T.StructField("version", T.StringType())])).option("basePath", f"{root}/{table}").parquet(*paths)
+    added = [T.StructField(p, T.IntegerType()) for p in parts if p not in schema.names]
+    rows = spark.read.schema(T.StructType([*schema, *added, T.StructField("version", T.StringType())])).option("basePath", f"{root}/{table}").parquet(*paths)
     return rows.join(listed, [*parts, "version"], "left_semi").select(*schema.names)
 
 

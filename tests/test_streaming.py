@@ -191,3 +191,15 @@ def test_tasks_grow_in_number_with_the_stored_rows(spark, monkeypatch):
     assert feeds.spread(rows_, "k").rdd.getNumPartitions() == rows_.rdd.getNumPartitions()
     monkeypatch.setattr(feeds, "SHARE", 100)
     assert feeds.spread(rows_, "k").rdd.getNumPartitions() == 11
+
+
+def test_live_tables_have_a_fixed_number_of_folders(spark, tmp_path):
+    """Invented records of 150 leagues."""
+    made = "id AS record_id, id AS league_id, 2024 AS season, timestamp'2024-09-01' AS fetched_at, timestamp'2024-09-01' AS ingested_at, 7L AS provider_player_id, 'Al Roe' AS player_name, 'QB' AS position"
+    records = spark.range(150).selectExpr(*made.split(", "), "'X' AS pro_team", "'ACTIVE' AS injury_status", "1.0D AS percent_owned", "2.0D AS projected_total_points", "3.0D AS total_points")
+    records.write.parquet(str(tmp_path / "free_agent_snapshots.parquet"))
+    ranked = feeds.stream_final_ranking(spark, str(tmp_path)).collect()
+    assert sorted((r.league_id, r["rank"]) for r in ranked) == [(i, 1) for i in range(150)]
+    root = feeds.work_path(spark, "live-state", str(tmp_path)).removeprefix("file:")
+    for name in ("state", "final", "projected"):
+        assert 1 < len(glob.glob(f"{root}/{name}/version=*/*=*")) <= feeds.STATE_PARTS
