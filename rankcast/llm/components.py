@@ -21,10 +21,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     around = both.groupBy(F.col("hi").alias("at")).agg(F.min("lo").alias("least"))
     least = F.least("at", "least")
     above = edges.select(F.col("lo").alias("at"), F.col("hi").alias("node"))
-    return above.join(around, "at").select(F.col("node").alias("hi"), least.alias("lo")).distinct()
+    return above.join(around, "at").select(F.col("node").alias("hi"), least.alias("lo"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
+    edges = edges.repartition("hi")  # both uses share this shuffle
     below = edges.groupBy("hi").agg(F.min("lo").alias("least"))
     moved = edges.join(below, "hi").select(F.col("lo").alias("hi"), F.col("least").alias("lo")).filter("hi <> lo")
     return moved.union(below.select("hi", F.col("least").alias("lo"))).distinct()

@@ -17,27 +17,33 @@ from pyspark.sql import DataFrame
 from rankcast.llm.words import hashed_words, shingles, text_blocks
 
 CELLS = 1 << 18
+#: Entries of an array that are sent at once, and the tasks that put arrays together.
+PIECE, MERGERS = 1 << 14, 8
 
 
-def summed_arrays(df: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, kind: type, mergers: int = 8) -> np.ndarray:
-    """The sum of one array a task, ``of_task`` of the rows that it reads.
+def _merged(df: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], add: np.ufunc, size: int, kind: type) -> np.ndarray:
+    """One array a task, ``of_task`` of the rows that it reads, put together by ``add``, for which 0 changes nothing.
 
-    ``mergers`` tasks add the arrays up as they stream in, and one task adds up theirs, so the driver receives a single array.
+    Arrays travel in pieces, and those that hold anything are added up as they arrive. So a task's memory does not
+    grow with the number of tasks before it, and the driver receives a single array.
     """
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch([pa.array([of_task(batches).astype(kind).tobytes()], pa.binary())], ["part"])
+        whole = of_task(batches).astype(kind)
+        for at in range(0, size, PIECE):
+            if whole[at : at + PIECE].any():
+                yield pa.record_batch([pa.array([at], pa.int64()), pa.array([whole[at : at + PIECE].tobytes()], pa.binary())], ["at", "part"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, kind)
-        for batch in batches:
-            for part in batch.column(0):
-                total += np.frombuffer(part.as_py(), kind)
-        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["part"])
+    pieces = df.mapInArrow(own, "at long, part binary").rdd.map(lambda r: (r.at, np.frombuffer(r.part, kind)))
+    total = np.zeros(size, kind)
+    for at, part in pieces.reduceByKey(add, MERGERS).collect():
+        total[at : at + len(part)] = part
+    return total
 
-    parts = df.mapInArrow(own, "part binary").repartition(mergers).mapInArrow(add, "part binary")
-    total = parts.repartition(1).mapInArrow(add, "part binary").collect()
-    return np.frombuffer(total[0].part, kind).copy() if total else np.zeros(size, kind)
+
+def summed_arrays(df: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, kind: type) -> np.ndarray:
+    """The sum of one array a task, ``of_task`` of the rows that it reads."""
+    return _merged(df, of_task, np.add, size, kind)
 
 
 class HashFilter:
@@ -52,21 +58,14 @@ class HashFilter:
     def of(cls, df: DataFrame, column: str) -> HashFilter:
         """The filter for all values of a long column that holds hashes."""
 
-        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             seen = np.zeros(1 << cls.BITS >> 3, np.uint8)
             for batch in batches:
-                own = batch.column(0)
-                if pa.types.is_binary(own.type):
-                    for bits in own:
-                        seen |= np.frombuffer(bits.as_py(), np.uint8)
-                else:
-                    at = own.to_numpy(zero_copy_only=False).astype(np.int64) & ((1 << cls.BITS) - 1)
-                    np.bitwise_or.at(seen, at >> 3, (1 << (at & 7)).astype(np.uint8))
-            yield pa.record_batch([pa.array([seen.tobytes()], pa.binary())], ["bits"])
-
-        parts = df.select(column).mapInArrow(mark, "bits binary").repartition(4).mapInArrow(mark, "bits binary")
-        whole = parts.repartition(1).mapInArrow(mark, "bits binary").collect()  # the driver receives one bitmap
-        return cls(whole[0].bits if whole else bytes(1 << cls.BITS >> 3))
+                at = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64) & ((1 << cls.BITS) - 1)
+                np.bitwise_or.at(seen, at >> 3, (1 << (at & 7)).astype(np.uint8))
+            return seen
+
+        return cls(_merged(df.select(column), mark, np.bitwise_or, 1 << cls.BITS >> 3, np.uint8).tobytes())
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         at = hashes.astype(np.int64) & ((1 << self.BITS) - 1)

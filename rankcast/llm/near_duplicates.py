@@ -13,7 +13,7 @@ comparing all pairs:
    passages found in many documents do not make large tiles. Families of similar documents still do;
    their tiles are cut into blocks of bounded size, which compare signatures without making a row for each pair.
 4. Hashed bitmap signatures bound the overlap of a pair from above by the bits in which they
-   differ. Pairs within the bound have their sorted sets intersected.
+   differ. Pairs within the bound have their sets intersected.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcast.llm.components import components
@@ -86,10 +86,10 @@ def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
         named = (b.filter(pa.array(shared.value.may_hold(b.column("doc_id").to_numpy(zero_copy_only=False)))) for b in batches)
         for batch, texts in text_blocks(named, "text"):
             words, first = hashed_words(texts, SPACED)
-            own = [np.unique(shingles(words[first[i] : first[i + 1]], size)).tobytes() for i in range(len(texts))]
-            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(own, pa.binary())], ["doc_id", "own"])
+            own = [np.unique(shingles(words[first[i] : first[i + 1]], size)).view(np.int64) for i in range(len(texts))]
+            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(own, _LONGS)], ["doc_id", "own"])
 
-    return docs.filter("doc_id is not null").mapInArrow(sets, "doc_id long, own binary")
+    return docs.filter("doc_id is not null").mapInArrow(sets, "doc_id long, own array<long>")
 
 
 def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
@@ -107,21 +107,14 @@ def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets reach the threshold, by intersecting the sorted sets."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ok = []
-            for x, y in zip(batch.column("own_a"), batch.column("own_b")):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                ok.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
-
+    """The ``pairs`` (a, b) whose sets reach the threshold, by intersecting the sets."""
     pairs = checkpointed(_possible(pairs, profiles, percent))
     sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), size)
     a, b = (sets.select(F.col("doc_id").alias(c), F.col("own").alias(f"own_{c}")) for c in "ab")
-    return checkpointed(pairs.join(b, "b").join(a, "a").select("a", "b", "own_a", "own_b").mapInArrow(check, "a long, b long"))
+    n = lambda own: F.size(own).cast("long")
+    # 100 overlap >= p (|a| + |b| - overlap)
+    linked = n(F.array_intersect("own_a", "own_b")) * (100 + percent) >= (n("own_a") + n("own_b")) * percent
+    return checkpointed(pairs.join(b, "b").join(a, "a").filter(linked).select("a", "b"))
 
 
 def _block_pairs(block: pa.Table, percent: int) -> pa.Table:
@@ -153,9 +146,9 @@ def _block_pairs(block: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
-def _large_tile_pairs(own: DataFrame, tiles: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Pairs within ``tiles``. Each side of a tile is dealt over its blocks, and each block of one side meets each of the other."""
-    rows = own.join(tiles.select("shingle"), "shingle").join(profiles.select("doc_id", "bits"), "doc_id")
+def _large_tile_pairs(own: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Pairs within large tiles. Each side of a tile is dealt over its blocks, and each block of one side meets each of the other."""
+    rows = own.join(profiles.select("doc_id", "bits"), "doc_id")
     rows = rows.withColumn("tile", F.explode(F.array("band", F.col("band") + 1))).withColumn("larger", F.col("tile") == F.col("band"))
     weight = F.ceil(F.sum(F.size("bits") + 64) / _BLOCK).cast("int")
     blocks = rows.groupBy("shingle", "tile").agg(weight.alias("n"), F.max("larger").alias("both")).filter("both").drop("both")
@@ -170,28 +163,17 @@ def _large_tile_pairs(own: DataFrame, tiles: DataFrame, profiles: DataFrame, per
 def _candidates(profiles: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of representatives of different groups that share a tile and whose signatures allow a link."""
     own = profiles.select("doc_id", "n_shingles", "rare").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    tiles = own.select("component", F.explode("rare").alias("shingle")).groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    mixed_tiles = checkpointed(tiles.filter("lo < hi").select("shingle"))
-    shared = profiles.sparkSession.sparkContext.broadcast(HashFilter.of(mixed_tiles, "shingle"))
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # leaves out most shingles that the join would drop
-            rare = batch.column("rare")
-            at = np.repeat(np.arange(len(batch)), rare.value_lengths().to_numpy())
-            shingle = rare.flatten()
-            ok = shared.value.may_hold(shingle.to_numpy())
-            rows = batch.select(["doc_id", "n_shingles", "component"]).take(pa.array(at[ok]))
-            yield pa.record_batch([*rows.columns, shingle.filter(pa.array(ok))], ["doc_id", "n_shingles", "component", "shingle"])
-
-    own = own.mapInArrow(explode, "doc_id long, n_shingles long, component long, shingle long").join(mixed_tiles, "shingle").withColumn("band", F.floor(F.log(F.col("n_shingles") + 0.0) / F.log(F.lit(100.5 / percent))))
-    every = checkpointed(own)
-    large = checkpointed(every.groupBy("shingle").count().filter(F.col("count") > _LARGE_TILE))
-    own = every.join(large, "shingle", "left_anti")
+    rows = own.select("doc_id", "n_shingles", "component", F.explode("rare").alias("shingle"))
+    # One shuffle brings the documents of each shingle together; those of a single group are left out as they are read.
+    tile, around = Window.partitionBy("shingle"), {"lo": F.min("component"), "hi": F.max("component"), "n": F.count("*")}
+    rows = rows.select("*", *[value.over(tile).alias(name) for name, value in around.items()]).filter("lo < hi").drop("lo", "hi")
+    every = stored(rows.withColumn("band", F.floor(F.log(F.col("n_shingles") + 0.0) / F.log(F.lit(100.5 / percent)))), "tiles")
+    own = every.filter(F.col("n") <= _LARGE_TILE)
     a = own.select("shingle", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
     b = own.select("shingle", "band", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
     fits = (F.col("c_a") != F.col("c_b")) & (F.struct("n_a", "a") < F.struct("n_b", "b")) & (F.col("n_b") * percent <= F.col("n_a") * 100)
     pairs = a.join(b, ["shingle", "band"]).filter(fits).select("a", "b")
-    return pairs.union(_large_tile_pairs(every, large, profiles, percent)).distinct()
+    return pairs.union(_large_tile_pairs(every.filter(F.col("n") > _LARGE_TILE).drop("n"), profiles, percent)).distinct()
 
 
 def _grouped(links: DataFrame) -> DataFrame:
