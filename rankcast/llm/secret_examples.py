@@ -14,6 +14,8 @@ KEY_FORMS = (("AKIA", _UPPER, 16), ("ghp_", _LETTERS, 36), ("gho_", _LETTERS, 36
 NAMES = ("password", "passwd", "db_password", "api_key", "apiKey", "API_KEY", "secret", "client_secret", "token", "access_token", "auth", "private_key", "credentials")
 ASSIGNED = ('{n} = "{v}"', "{n} = '{v}'", "{n}={v}", "{n}: {v}", '"{n}": "{v}",', "export {n}={v}", "{n}   =\n  \"{v}\"", "?user=me&{n}={v}&page=2")
 LOOSE = ("{v}", "deployed with {v} today", 'connect("{v}")', "old one was {v}, please change it", "{v}\n{w}", "- {v}", "curl -H 'X-Id: {v}'", "{w} {v} {w}")
+#: Where words without digits and symbols are a passphrase, not prose or code.
+QUOTED = ('{n} = "{v}"', "{n} = '{v}'", '"{n}": "{v}",')
 ADDRESSES = ("postgres://{w}:{v}@db.{w}.org/main", "see https://{w}:{v}@{w}.net", "amqp://{w}:{v}@10.0.0.7:5672")
 #: Harmless strings; # stands for a digit, % for a hexadecimal digit.
 HARMLESS = (
@@ -46,7 +48,10 @@ def labelled_texts(each: int = 100, seed: int = 5) -> list[tuple[str, float]]:
     def numbered(form: str) -> str:
         return "".join(draw.choice(_DIGITS) if c == "#" else draw.choice(_HEX) if c == "%" else c for c in form)
 
-    bad = [filled(form, value()) for forms, value in ((ASSIGNED, password), (LOOSE, key), (ADDRESSES, password)) for form in forms for _ in range(each)]
+    def phrase() -> str:
+        return "".join(word() for _ in range(draw.randrange(2, 6)))
+
+    bad = [filled(form, value()) for forms, value in ((ASSIGNED, password), (QUOTED, phrase), (LOOSE, key), (ADDRESSES, password)) for form in forms for _ in range(each)]
     good = [filled(numbered(form)) for form in HARMLESS for _ in range(each)]
     around = lambda text: f"{word()} {word()}. {text} {word()} {word()}" if draw.random() < 0.7 else text
     return [(around(t), 1.0) for t in bad] + [(around(t), 0.0) for t in good]

@@ -49,6 +49,7 @@ NUMBERS = ["length", "changes", "digits", "distinct", "coverage", "hex_only", "s
 WORDS = ["before_1", "before_2", "after_1", "folder"]
 #: The forest is fitted on so many labelled findings at most, drawn evenly by a hash.
 FIT_ROWS = 50_000
+FIT_PARTS = 8
 
 
 def _pieces(text: Column) -> Column:
@@ -111,6 +112,7 @@ def example_findings(spark: SparkSession, each: int = 100, seed: int = 5) -> Dat
     lines = "\x1f".join(f"{label:.0f}{text}" for text, label in labelled_texts(each, seed))
     docs = spark.range(1).select(F.posexplode(F.split(F.lit(lines), "\x1f")).alias("doc_id", "line"))
     docs = docs.select("doc_id", F.substr("line", F.lit(2)).alias("text"), F.lit("").alias("path"), F.left("line", F.lit(1)).cast("double").alias("label"))
+    docs = stored(docs, "secret-examples")  # else every later plan would carry all lines several times
     return with_coverage(findings(docs)).join(docs.select("doc_id", "label"), "doc_id")
 
 
@@ -121,6 +123,8 @@ def fit_forest(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> PipelineModel |
         return None
     share = min(1.0, fit_rows / sum(counts.values()))
     rows = labelled.filter(F.pmod(F.xxhash64("value", "before"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1) if share < 1 else labelled
+    # Trees draw rows by their place, so equal findings get equal places.
+    rows = rows.repartition(FIT_PARTS, "value", "before").sortWithinPartitions("value", "before", "label", *NUMBERS, *WORDS)
     hashed = FeatureHasher(inputCols=WORDS, outputCol="words", numFeatures=128)
     every = VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features")
     forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=40, maxDepth=8, seed=11, featureSubsetStrategy="0.7")

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from rankcast.llm import (
-    components, compression, contamination, lattice_lm, mixing, near_duplicates, page_text, quality_model, secrets, url_rules, warc_fixity,
+    components, compression, contamination, lattice_lm, loads, mixing, near_duplicates, page_text, quality_model, secrets, url_rules, warc_fixity,
 )
 
 ODD = [(None, None), (901, None), (902, ""), (903, " \n\t"), (904, "one"), (905, "ü " * 3000)]
@@ -369,3 +369,19 @@ def test_copies_are_sorted_out_once_for_all_steps_that_compare_sets(spark, monke
     for profiles in read:
         profiles.explain()
     assert read and "Join" not in capsys.readouterr().out
+
+
+def test_example_findings_do_not_carry_their_texts_in_every_plan(spark):
+    """The driver keeps the plans of past queries, so a plan of several MB would fill its memory."""
+    assert len(secrets.example_findings(spark)._jdf.queryExecution().toString()) < 200_000
+
+
+def test_arrays_of_many_tasks_are_put_together(spark):
+    """Each of 40 tasks adds an array of several pieces, the last of them shorter."""
+    size = 2 * loads.PIECE + 5
+    count = lambda batches: np.bincount(np.concatenate([b.column(0).to_numpy() for b in batches]), minlength=size)
+    ids = spark.range(0, 4 * size, 1, 40).selectExpr(f"id % {size} AS id")
+    assert (loads.summed_arrays(ids, count, size, np.int64) == 4).all()
+    known = loads.HashFilter.of(spark.range(0, 4000, 2, 40), "id")
+    assert (known.may_hold(np.arange(4000)) == (np.arange(4000) % 2 == 0)).all()
+    assert not loads.HashFilter.of(spark.range(0), "id").may_hold(np.arange(9)).any()
